@@ -74,27 +74,42 @@ def write_csv(df: DataFrame, path: str, header: bool = True, quote_all: bool = T
      .csv(path))
 
 
-def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Overwrite a Parquet table, optionally partitioned.
-
-    Rows are rebalanced on the partition columns first so each output
-    directory is written by few tasks instead of every task writing a small
-    file into every directory.
+def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (), layout: str = "rebalance") -> None:
+    """Overwrite a Parquet table, optionally partitioned into directories.
+
+    ``layout`` decides how rows reach the directory writers:
+
+    ``rebalance``  adaptive execution sizes the write tasks and splits a key
+                   that holds too many rows over several tasks and files; the
+                   right choice for facts (a hot month must not land in one
+                   task).  Small outputs may be coalesced into few tasks.
+    ``hash``       rows are hash-partitioned on the partition columns over
+                   ``spark.sql.shuffle.partitions`` tasks, so each directory
+                   gets exactly one file and the many directories of a
+                   fine-grained dimension are written in parallel.
     """
+    writer_df = df
     if partition_by:
-        df = df.hint("rebalance", *partition_by)
-        df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+        if layout == "hash":
+            n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            writer_df = df.repartition(n, *[F.col(c) for c in partition_by])
+        elif layout == "rebalance":
+            writer_df = df.hint("rebalance", *partition_by)
+        else:
+            raise ValueError(f"unknown layout {layout!r}")
+        writer_df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
     else:
-        df.write.mode("overwrite").parquet(path)
+        writer_df.write.mode("overwrite").parquet(path)
 
 
-def write_snapshot(df: DataFrame, root: str, run_date, partition_by: Sequence[str] = ()) -> str:
+def write_snapshot(df: DataFrame, root: str, run_date, partition_by: Sequence[str] = (),
+                   layout: str = "rebalance") -> str:
     """Write a full copy of a table under ``root/run_date=<date>``.
 
     A rerun for the same date replaces that date's folder only.
     """
     path = f"{root.rstrip('/')}/run_date={run_date}"
-    write_parquet(df, path, partition_by)
+    write_parquet(df, path, partition_by, layout)
     return path
 
 
