@@ -140,6 +140,13 @@ def write_table_state(df: DataFrame, path: str, scratch: str, partition_by: Sequ
     in the same step.
     """
     spark = df.sparkSession
+    if not table_exists(spark, path):
+        # Nothing can read a table that does not exist yet: write it directly.
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
+        return path
     staged = f"{scratch.rstrip('/')}/{uuid.uuid4().hex[:12]}"
     writer = df.write.mode("overwrite")
     if partition_by:

@@ -264,7 +264,17 @@ def load_chart_days(spark: SparkSession, star: ChartStar, responses: DataFrame,
     if not passing:
         return []
     rows = staged.where(F.col("date").isin(passing))
-    enrichment = track_enrichment(rows, responses)
+    # One row per enriched track: small, and used by the extract, every
+    # dimension and the fact, so it is computed once per load.
+    enrichment = track_enrichment(rows, responses).persist()
+    try:
+        return _load_passing(spark, star, rows, enrichment, passing)
+    finally:
+        enrichment.unpersist()
+
+
+def _load_passing(spark: SparkSession, star: ChartStar, rows: DataFrame, enrichment: DataFrame,
+                  passing: list) -> list:
 
     # Daily extracts of enriched metadata, then the check that each day has one.
     day_tracks = rows.select("date", "track_name", F.col("artist").alias("artist_name"),
