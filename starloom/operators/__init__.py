@@ -9,6 +9,7 @@ from starloom.operators.loads import (
     replace_by_key,
     replace_fact_slice,
     replay_replace_by_key,
+    upsert_columns,
     write_table_state,
 )
 
@@ -23,5 +24,6 @@ __all__ = [
     "replace_by_key",
     "replace_fact_slice",
     "replay_replace_by_key",
+    "upsert_columns",
     "write_table_state",
 ]

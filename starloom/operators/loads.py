@@ -114,6 +114,14 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def create_if_missing(spark: SparkSession, path: str, schema) -> bool:
+    """Create an empty Parquet table of ``schema`` at ``path`` unless one exists."""
+    if table_exists(spark, path):
+        return False
+    spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
+    return True
+
+
 def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     """The table at ``path``, or an empty frame of ``schema`` if none exists yet."""
     if table_exists(spark, path):

@@ -309,3 +309,65 @@ def daily_region_coverage_query(spark, root):
 def chart_missing_region_days_query(spark, root):
     """Region charts that never arrived."""
     return missing_region_days(_chart(spark, root))
+
+
+# ---------------------------------------------------------------- chart turnover and match rates
+
+def chart_track_runs(chart: DataFrame) -> DataFrame:
+    """How long each track stays on each region's chart.
+
+    Per (region, url): the first and last chart date, the number of distinct
+    chart days, the best (smallest) position and the total streams over
+    distinct chart rows.
+    """
+    rows = charted_rows(chart).where(F.col("region").isNotNull())
+    return rows.groupBy("region", "url").agg(
+        F.min("date").alias("first_date"), F.max("date").alias("last_date"),
+        F.count_distinct("date").alias("chart_days"), F.min("position").alias("best_position"),
+        F.sum(F.col("streams").cast("bigint")).alias("total_streams"))
+
+
+def catalog_match_rates(log: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per UTC day: plays, and how many find a catalog song under each match rule.
+
+    ``exact``       title and artist equal as text;
+    ``stripped``    title, artist and exact length equal after removing apostrophes;
+    ``whole_second`` title and artist equal and lengths equal after half-up
+                    rounding to whole seconds.
+    Each rule is a semi join against the distinct catalog keys of that rule,
+    so a play counts at most once per rule.
+    """
+    from starloom.functions.text import round_half_up, strip_apostrophes
+
+    p = plays(log).where(F.col("ts").isNotNull()).select(
+        _day().alias("day"), "song", "artist", "length")
+    keys = {
+        "exact": (catalog.select(F.col("title").alias("_t"), F.col("artist_name").alias("_a")),
+                  [F.col("song").alias("_t"), F.col("artist").alias("_a")]),
+        "stripped": (catalog.select(strip_apostrophes("title").alias("_t"),
+                                    strip_apostrophes("artist_name").alias("_a"), F.col("duration").alias("_d")),
+                     [strip_apostrophes("song").alias("_t"), strip_apostrophes("artist").alias("_a"),
+                      F.col("length").alias("_d")]),
+        "whole_second": (catalog.select(F.col("title").alias("_t"), F.col("artist_name").alias("_a"),
+                                        round_half_up("duration").alias("_d")),
+                         [F.col("song").alias("_t"), F.col("artist").alias("_a"),
+                          round_half_up("length").alias("_d")]),
+    }
+    out = p.groupBy("day").agg(F.count(F.lit(1)).alias("plays"))
+    for rule, (cat_keys, play_cols) in keys.items():
+        names = [c for c in cat_keys.columns]
+        matched = (p.select("day", *play_cols)
+                   .join(cat_keys.distinct(), on=names, how="left_semi")
+                   .groupBy("day").agg(F.count(F.lit(1)).alias(f"matched_{rule}")))
+        out = out.join(matched, on="day", how="left")
+    return out.select("day", "plays", *[F.coalesce(f"matched_{r}", F.lit(0)).alias(f"matched_{r}") for r in keys])
+
+
+def chart_track_runs_query(spark, root):
+    """Chart runs of each track per region."""
+    return chart_track_runs(_chart(spark, root))
+
+
+def catalog_match_rates_query(spark, root):
+    """Daily plays matched to the catalog under three match rules."""
+    return catalog_match_rates(_log(spark, root), read_table(spark, root, "song_catalog"))

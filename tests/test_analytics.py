@@ -22,6 +22,8 @@ CASES = [
     ("chart_new_entries", an.chart_new_entries_query),
     ("daily_region_coverage", an.daily_region_coverage_query),
     ("chart_missing_region_days", an.chart_missing_region_days_query),
+    ("chart_track_runs", an.chart_track_runs_query),
+    ("catalog_match_rates", an.catalog_match_rates_query),
 ]
 
 
