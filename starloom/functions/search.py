@@ -83,4 +83,5 @@ def _hits(bodies: pd.Series) -> pd.DataFrame:
     return out
 
 
-first_hit_udf = F.pandas_udf(_hits, returnType=HIT)
+# Non-deterministic so a filter on the result is not rewritten into a second call.
+first_hit_udf = F.pandas_udf(_hits, returnType=HIT).asNondeterministic()

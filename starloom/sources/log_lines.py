@@ -109,7 +109,9 @@ def _parse_batch(lines: pd.Series) -> pd.DataFrame:
     return out
 
 
-parse_lines_udf = F.pandas_udf(_parse_batch, returnType=PARSED)
+# Marked non-deterministic so the optimizer never copies the call into a
+# pushed-down filter, which would parse every line twice.
+parse_lines_udf = F.pandas_udf(_parse_batch, returnType=PARSED).asNondeterministic()
 
 
 def parse_log_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
