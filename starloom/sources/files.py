@@ -42,6 +42,19 @@ def _csv_reader(spark: SparkSession, schema: T.StructType, header: bool, sep: st
             .option("mode", "PERMISSIVE"))
 
 
+def stage_json_paths(lines: DataFrame, paths: dict[str, str], schema: T.StructType,
+                     line_col: str = "line") -> DataFrame:
+    """Stage raw JSON text through one JSON path per target column.
+
+    ``paths`` maps each column of ``schema`` to a path such as ``$.userId``;
+    the extracted text is cast leniently to the column type, so a value that
+    does not fit becomes NULL instead of failing the load.
+    """
+    cols = [F.get_json_object(F.col(line_col), paths[f.name]).try_cast(f.dataType).alias(f.name)
+            for f in schema.fields]
+    return lines.select(*cols)
+
+
 def read_csv_header(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",") -> DataFrame:
     """Quoted CSV files with a header line each; quotes escaped by doubling."""
     return _csv_reader(spark, schema, True, sep).csv(path)

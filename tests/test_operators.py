@@ -119,3 +119,41 @@ def test_calendar_conventions_and_keys(spark):
     assert out[0].ms.microsecond == 250000
     assert (out[0].t, out[1].t) == ("Its", None)
     assert (int(out[0].r), int(out[1].r)) == (201, -3)
+
+
+def test_distribute_and_conform(spark):
+    from starloom.operators.layout import conform_to, distribute
+    from pyspark.sql import types as T
+
+    df = spark.range(100).withColumn("k", F.col("id") % 3)
+    assert distribute(df, "even", partitions=4).rdd.getNumPartitions() == 4
+    assert distribute(df, "key", "k", partitions=5).rdd.getNumPartitions() == 5
+    assert distribute(df, "all", "k", max_broadcast_rows=10).rdd.getNumPartitions() == 8
+    assert distribute(df, "all", max_broadcast_rows=1000).count() == 100
+    batch = spark.createDataFrame([("7", "x", "1.5"), ("", "y", "n/a")], "a string, b string, c string")
+    target = T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType()),
+                           T.StructField("score", T.DoubleType())])
+    assert [tuple(r) for r in conform_to(batch, target).collect()] == [(7, "x", 1.5), (None, "y", None)]
+
+
+def test_stage_json_paths_and_scalar_check(spark):
+    from starloom.operators.quality import check_scalar, enforce
+    from starloom.sources.files import stage_json_paths
+    from pyspark.sql import types as T
+
+    # Made-up raw log lines.
+    lines = spark.createDataFrame([('{"ts": 1541030400000, "userId": "12", "song": "A \\"B\\""}',),
+                                   ('{"ts": "n/a", "userID": 5}',)], "line string")
+    schema = T.StructType([T.StructField("ts", T.LongType()), T.StructField("user_id", T.LongType()),
+                           T.StructField("song", T.StringType())])
+    out = stage_json_paths(lines, {"ts": "$.ts", "user_id": "$.userId", "song": "$.song"}, schema)
+    assert [tuple(r) for r in out.collect()] == [(1541030400000, 12, 'A "B"'), (None, None, None)]
+    out.createOrReplaceTempView("staged_lines")
+    ok = check_scalar(spark, "SELECT count(*) FROM staged_lines WHERE ts IS NULL", 1, "one bad ts")
+    assert enforce(ok).count() == 1
+    bad = check_scalar(spark, "SELECT count(*) FROM staged_lines", 5, "five rows")
+    try:
+        enforce(bad)
+        raise AssertionError("expected a failed check")
+    except ValueError as exc:
+        assert "five rows" in str(exc)
