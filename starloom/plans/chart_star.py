@@ -197,11 +197,15 @@ def album_trends(chart: DataFrame, enrichment: DataFrame, n: int = 10) -> DataFr
 
 def fact_rows(chart: DataFrame, enrichment: DataFrame, tracks: DataFrame, artists: DataFrame,
               albums: DataFrame, regions: DataFrame) -> DataFrame:
-    """Distinct chart rows with their four dimension ids (NULL when unknown)."""
+    """Distinct chart rows with their four dimension ids (NULL when unknown).
+
+    Enrichment and every dimension are unique on their join keys, so the joins
+    never fan out and one distinct over the output columns suffices (a chart
+    loaded twice counts once) without first shuffling the whole chart.
+    """
     e = (enrichment.select("track_name", F.col("artist_name").alias("artist"), F.col("track_url").alias("url"),
                            "album_name", "album_type"))
-    rows = chart.distinct()
-    with_album = rows.join(e, on=["track_name", "artist", "url"], how="left")
+    with_album = chart.join(e, on=["track_name", "artist", "url"], how="left")
     out = (with_album
            .join(tracks.select(F.col("track_url").alias("url"), "track_id"), on="url", how="left")
            .join(artists.select(F.col("artist_name").alias("artist"), "artist_id"), on="artist", how="left")
