@@ -43,6 +43,29 @@ def build_session(app_name: str = "starloom", master: str = "local[*]",
     return builder.getOrCreate()
 
 
+def scale_settings(input_bytes: int, total_cores: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Session settings sized for a given input volume and cluster.
+
+    Shuffle partitions are chosen so each holds about ``target_partition_bytes``
+    of input (at least two per core); adaptive execution then coalesces small
+    ones and splits skewed ones.  Scans read splits of the same size.  The
+    broadcast threshold stays small and fixed, so only tables whose estimated
+    size is under it are broadcast, whatever the input volume.
+    """
+    partitions = max(2 * total_cores, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(2 * target_partition_bytes),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 << 20),
+        "spark.sql.session.timeZone": "UTC",
+    }
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, setting one only in local mode.
 

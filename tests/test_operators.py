@@ -157,3 +157,13 @@ def test_stage_json_paths_and_scalar_check(spark):
         raise AssertionError("expected a failed check")
     except ValueError as exc:
         assert "five rows" in str(exc)
+
+
+def test_scale_settings_grow_with_input():
+    from starloom.session import scale_settings
+
+    small = scale_settings(1 << 30, 8)
+    big = scale_settings(100 << 40, 4000)
+    assert int(small["spark.sql.shuffle.partitions"]) == 16
+    assert int(big["spark.sql.shuffle.partitions"]) == 409600
+    assert small["spark.sql.autoBroadcastJoinThreshold"] == big["spark.sql.autoBroadcastJoinThreshold"]
