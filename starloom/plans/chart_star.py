@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 from collections.abc import Callable
 
 import pandas as pd
@@ -339,7 +340,7 @@ def _load_passing(spark: SparkSession, star: ChartStar, rows: DataFrame, enrichm
     fact_path = star.path("streams")
     current = read_or_empty(spark, fact_path, STREAMS).where(F.col("event_stamp_date").isin(passing))
     new_slice = replace_fact_slice(current, batch, ["event_stamp_date", "position"])
-    staged_slice = f"{star.scratch}/streams_slice"
+    staged_slice = f"{star.scratch}/streams_slice_{uuid.uuid4().hex[:12]}"
     new_slice.write.mode("overwrite").parquet(staged_slice)
     (spark.read.schema(STREAMS).parquet(staged_slice)
      .repartition("event_stamp_date").sortWithinPartitions("event_stamp_date", "region_id", "position")
