@@ -237,13 +237,24 @@ def stage_chart(spark: SparkSession, star: ChartStar, chart: DataFrame) -> bool:
     return load_if_empty(spark, star.path("staging_chart"), chart)
 
 
+SKIPPED = T.StructType([T.StructField("date", T.DateType()), T.StructField("regions", T.LongType())])
+
+
 def _passing_dates(chart: DataFrame, start: dt.date, end: dt.date, minimum: int) -> tuple[list, list]:
     report = region_coverage(chart.where(F.col("region").isNotNull()), start, end, minimum).collect()
     passing = sorted(r["date"] for r in report if r["passed"])
-    failing = sorted(r["date"] for r in report if not r["passed"])
+    failing = sorted((r["date"], int(r["regions"])) for r in report if not r["passed"])
     return passing, failing
 
 
+def _record_skipped(spark: SparkSession, star: ChartStar, start: dt.date, end: dt.date, failing: list) -> None:
+    """Keep ``skipped_dates`` = days below coverage; a rerun of a range replaces its days."""
+    current = read_or_empty(spark, star.path("skipped_dates"), SKIPPED)
+    kept = current.where(~F.col("date").between(F.lit(start), F.lit(end)))
+    write_table_state(kept.unionByName(spark.createDataFrame(failing, SKIPPED)),
+                      star.path("skipped_dates"), star.scratch)
+
+
 def _new_members(dim: DataFrame, members: DataFrame, key: list[str], id_col: str) -> DataFrame:
     return insert_new_members(dim, members, key, id_col, ["first_date", *key], F.col("first_date"))
 
@@ -262,10 +273,12 @@ def load_chart_days(spark: SparkSession, star: ChartStar, responses: DataFrame,
     ensure_utc(spark)
     staged = spark.read.schema(CHART_ENTRIES).parquet(star.path("staging_chart"))
     passing, failing = _passing_dates(staged, start, end, minimum)
+    _record_skipped(spark, star, start, end, failing)
     if failing:
-        log.warning("chart days below %d regions, skipped: %s", minimum, ", ".join(map(str, failing)))
+        shown = ", ".join(f"{d} ({n} regions)" for d, n in failing)
+        log.warning("chart days below %d regions, skipped: %s", minimum, shown)
         if require_all:
-            raise DataQualityError(f"chart coverage below {minimum} regions on {', '.join(map(str, failing))}")
+            raise DataQualityError(f"chart coverage below {minimum} regions on {shown}")
     if not passing:
         return []
     rows = staged.where(F.col("date").isin(passing))

@@ -60,6 +60,8 @@ def test_daily_job_fails_below_coverage(spark):
     with pytest.raises(DataQualityError):
         cs.run_daily(spark, star, chart, responses, dt.date(2018, 10, 1), minimum=10_000)
     assert cs.read_fact(spark, star, dt.date(2018, 10, 1), dt.date(2018, 10, 1)).count() == 0
+    skipped = spark.read.parquet(star.path("skipped_dates")).collect()
+    assert [r.date for r in skipped] == [dt.date(2018, 10, 1)]
 
 
 def test_fetch_answers_propagates_provider_failure(spark):
