@@ -293,18 +293,14 @@ def load_chart_days(spark: SparkSession, star: ChartStar, responses: DataFrame,
 
 def _load_passing(spark: SparkSession, star: ChartStar, rows: DataFrame, enrichment: DataFrame,
                   passing: list) -> list:
-
+    """Extracts, track metadata, new dimension members and fact slices of the passing days."""
     # Daily extracts of enriched metadata, then the check that each day has one.
     day_tracks = rows.select("date", "track_name", F.col("artist").alias("artist_name"),
                              F.col("url").alias("track_url")).distinct()
     extract = day_tracks.join(enrichment, on=["track_name", "artist_name", "track_url"])
     extract_path = star.path("extracts")
-    (extract.select("date", *ENRICHMENT.fieldNames()).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("date")
-     .option("header", "false").option("quoteAll", "true").option("escape", '"')
-     .option("nullValue", "\\N").option("emptyValue", '""')
-     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-     .csv(extract_path))
+    write_csv(extract.select("date", *ENRICHMENT.fieldNames()), extract_path, header=False,
+              partition_by=["date"], replace_partitions_only=True)
     written = read_csv_positional(spark, extract_path,
                                   T.StructType([*ENRICHMENT.fields, T.StructField("date", T.DateType())]))
     written = written.where(F.col("date").isin(passing))

@@ -75,16 +75,25 @@ def read_run_slice(spark: SparkSession, template: str, run_date, schema: T.Struc
     return spark.read.schema(schema).format(fmt).load(path)
 
 
-def write_csv(df: DataFrame, path: str, header: bool = True, quote_all: bool = True) -> None:
+def write_csv(df: DataFrame, path: str, header: bool = True, quote_all: bool = True,
+              partition_by: Sequence[str] = (), replace_partitions_only: bool = False) -> None:
     """CSV that reads back exactly: every field quoted, quotes doubled, edge
-    spaces kept, NULL written as ``\\N`` and '' as a quoted empty field."""
-    (df.write.mode("overwrite")
-     .option("header", str(header).lower()).option("quoteAll", str(quote_all).lower())
-     .option("quote", '"').option("escape", '"')
-     .option("nullValue", CSV_NULL).option("emptyValue", '""')
-     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-     .option("encoding", "UTF-8")
-     .csv(path))
+    spaces kept, NULL written as ``\\N`` and '' as a quoted empty field.
+
+    With ``partition_by`` one folder per value is written; with
+    ``replace_partitions_only`` a rewrite replaces only the folders it writes.
+    """
+    writer = (df.write.mode("overwrite")
+              .option("header", str(header).lower()).option("quoteAll", str(quote_all).lower())
+              .option("quote", '"').option("escape", '"')
+              .option("nullValue", CSV_NULL).option("emptyValue", '""')
+              .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+              .option("encoding", "UTF-8"))
+    if replace_partitions_only:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.csv(path)
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (), layout: str = "rebalance") -> None:
