@@ -90,13 +90,12 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for one run of one job, under the shared working root.
 
     The root is ``spark.starloom.workDir`` when set, else a ``starloom-work``
-    folder beside the checkpoint folder.  Each call gets its own sub-folder, so
+    folder inside the checkpoint folder.  Each call gets its own sub-folder, so
     runs never collide and no earlier output has to be removed.
     """
     root = spark.conf.get(_WORK_CONF, None)
     if not root:
-        base = checkpoint_root(spark).rstrip("/")
-        root = base.rsplit("/", 1)[0] + "/starloom-work" if "/" in base else base + "-work"
+        root = checkpoint_root(spark).rstrip("/") + "/starloom-work"
         spark.conf.set(_WORK_CONF, root)
     return f"{root.rstrip('/')}/{purpose}/{uuid.uuid4().hex[:12]}"
 

@@ -167,3 +167,11 @@ def test_scale_settings_grow_with_input():
     assert int(small["spark.sql.shuffle.partitions"]) == 16
     assert int(big["spark.sql.shuffle.partitions"]) == 409600
     assert small["spark.sql.autoBroadcastJoinThreshold"] == big["spark.sql.autoBroadcastJoinThreshold"]
+
+
+def test_work_dirs_are_fresh_and_under_the_configured_root(spark):
+    from starloom.session import work_dir
+
+    a, b = work_dir(spark, "job"), work_dir(spark, "job")
+    root = spark.conf.get("spark.starloom.workDir")
+    assert a != b and a.startswith(root) and b.startswith(root)
