@@ -92,17 +92,22 @@ def hourly_play_counts(spark: SparkSession, landing: str, out: str, checkpoint:
         rows = ps.plays(accepted(parse_log_lines(batch)))
         hour = F.date_trunc("hour", F.timestamp_millis("ts"))
         partial = (rows.groupBy(hour.alias("hour_start"), "userId").agg(F.count(F.lit(1)).alias("plays"))
-                   .withColumn("day", F.to_date("hour_start")))
-        _write_batch(partial, partials_path, batch_id, ("day",))
-        this = spark.read.parquet(partials_path).where(F.col(BATCH_COL) == batch_id)
-        touched = this.select("day", "hour_start").distinct()
-        days = [r.day for r in touched.select("day").distinct().collect()]
-        if not days:
-            return
-        stored = spark.read.parquet(partials_path).where(F.col("day").isin(days))
-        fresh = _hourly_from_partials(stored.join(touched, on=["day", "hour_start"], how="left_semi"))
-        current = read_or_empty(spark, hourly_path, fresh.schema)
-        write_table_state(replace_by_key(current, fresh, ["hour_start"]), hourly_path, scratch)
+                   .withColumn("day", F.to_date("hour_start"))).persist()
+        try:
+            _write_batch(partial, partials_path, batch_id, ("day",))
+            touched = partial.select("day", "hour_start").distinct()
+            days = sorted(r.day for r in touched.select("day").distinct().collect())
+            if not days:
+                return
+            # Read only the touched days' folders, so the work per batch does not
+            # grow with the number of batches and days already stored.
+            paths = [f"{partials_path}/day={d.isoformat()}" for d in days]
+            stored = spark.read.option("basePath", partials_path).parquet(*paths)
+            fresh = _hourly_from_partials(stored.join(touched, on=["day", "hour_start"], how="left_semi"))
+            current = read_or_empty(spark, hourly_path, fresh.schema)
+            write_table_state(replace_by_key(current, fresh, ["hour_start"]), hourly_path, scratch)
+        finally:
+            partial.unpersist()
 
     return _run(read_log_stream(spark, landing, files_per_trigger), handle, checkpoint, available_now)
 
@@ -124,11 +129,11 @@ def maintain_play_star(spark: SparkSession, landing: str, catalog: DataFrame, ou
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_log_lines(batch).persist()
+        log = accepted(parsed)
+        fact = ps.songplays_scheduled(log, catalog).persist()
         try:
-            log = accepted(parsed)
             _write_batch(quarantined(parsed), f"{out}/quarantine", batch_id)
-            _write_batch(ps.songplays_scheduled(log, catalog), fact_path, batch_id)
-            fact = spark.read.parquet(fact_path).where(F.col(BATCH_COL) == batch_id).drop(BATCH_COL)
+            _write_batch(fact, fact_path, batch_id)
             dims = {"users": ps.users_scheduled(log), "songs": ps.songs_scheduled(catalog),
                     "artists": ps.artists_scheduled(catalog), "time": ps.times_scheduled(fact)}
             for name, rows in dims.items():
@@ -136,6 +141,7 @@ def maintain_play_star(spark: SparkSession, landing: str, catalog: DataFrame, ou
                 write_table_state(replace_by_key(current, rows, [SCHEDULED_KEYS[name]]), f"{out}/{name}", scratch)
             enforce(check_no_nulls(spark.read.parquet(f"{out}/songs"), "song_id", "songs.song_id is not null"))
         finally:
+            fact.unpersist()
             parsed.unpersist()
 
     return _run(read_log_stream(spark, landing, files_per_trigger), handle, checkpoint, available_now)

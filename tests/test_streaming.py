@@ -75,3 +75,14 @@ def test_stream_results_equal_batch_results(spark):
         F.count(F.lit(1)).alias("plays"), F.count_distinct(F.when(F.col("userId") != "", F.col("userId"))).alias("users"))
     got_hourly = spark.read.parquet(f"{run}/hourly/hourly").select("hour_start", "plays", "users")
     assert normalized(spark_rows(got_hourly)) == normalized(spark_rows(want_hourly))
+
+
+def test_batches_without_plays_are_harmless(spark):
+    run = work_dir(spark, "test_stream_empty")
+    catalog = spark.read.parquet(data_root("sf0.001") + "/song_catalog.parquet")
+    # Made-up file whose only lines are rejected or are not plays.
+    _land(spark, f"{run}/landing", [("log/2018-11-03-events.json", 1, "not json"),
+                                    ("log/2018-11-03-events.json", 2, _event(1541203200000, "4", page="Home"))])
+    maintain_play_star(spark, f"{run}/landing", catalog, f"{run}/star", f"{run}/cp_star")
+    hourly_play_counts(spark, f"{run}/landing", f"{run}/hourly", f"{run}/cp_hourly")
+    assert spark.read.parquet(f"{run}/star/time").count() == 0
