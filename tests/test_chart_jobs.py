@@ -11,13 +11,15 @@ from tests.conftest import data_root
 from tests.oracle import assert_same, normalized, spark_rows
 
 
-def test_daily_job_matches_reference_sql(spark):
-    root = data_root("sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_daily_job_matches_reference_sql(spark, scale):
+    root = data_root(scale)
     assert_same(cs.chart_star_daily_job_query(spark, root), root, reference_sql("chart_star_daily_job"))
 
 
-def test_backfill_job_matches_reference_sql(spark):
-    root = data_root("sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_backfill_job_matches_reference_sql(spark, scale):
+    root = data_root(scale)
     assert_same(cs.chart_backfill_job_query(spark, root), root, reference_sql("chart_backfill_job"))
 
 
