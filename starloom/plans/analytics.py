@@ -371,3 +371,43 @@ def chart_track_runs_query(spark, root):
 def catalog_match_rates_query(spark, root):
     """Daily plays matched to the catalog under three match rules."""
     return catalog_match_rates(_log(spark, root), read_table(spark, root, "song_catalog"))
+
+
+# ---------------------------------------------------------------- subscription periods
+
+HOUR_MS = 3_600_000
+
+
+def user_level_periods(log: DataFrame) -> DataFrame:
+    """Each user's subscription periods: maximal runs of events at one level.
+
+    Events are ordered by (ts, sessionId, itemInSession, level).  Runs are found
+    inside (user, hour) buckets with a window, which bounds every window
+    partition by one hour of one user, however active the user is; the run
+    summaries (a few per user and hour) are then stitched per user, merging a
+    run with the previous one when the level did not change across the hour
+    boundary.  ``period`` numbers a user's periods from 1.
+    """
+    rows = log.where(F.col("userId").isNotNull() & (F.col("userId") != "") & F.col("level").isNotNull()
+                     & F.col("ts").isNotNull())
+    rows = rows.select("userId", "ts", "sessionId", "itemInSession", "level",
+                       F.floor(F.col("ts") / HOUR_MS).alias("_hour"))
+    in_hour = Window.partitionBy("userId", "_hour").orderBy("ts", "sessionId", "itemInSession", "level")
+    changed = F.lag("level").over(in_hour).isNull() | (F.lag("level").over(in_hour) != F.col("level"))
+    marked = rows.withColumn("_start", changed.cast("int"))
+    marked = marked.withColumn("_run", F.sum("_start").over(in_hour.rowsBetween(Window.unboundedPreceding, 0)))
+    runs = marked.groupBy("userId", "_hour", "_run").agg(
+        F.first("level").alias("level"), F.min("ts").alias("_first"), F.max("ts").alias("_last"),
+        F.count(F.lit(1)).alias("_n"))
+    per_user = Window.partitionBy("userId").orderBy("_hour", "_run")
+    new_period = F.lag("level").over(per_user).isNull() | (F.lag("level").over(per_user) != F.col("level"))
+    runs = runs.withColumn("period", F.sum(new_period.cast("bigint")).over(
+        per_user.rowsBetween(Window.unboundedPreceding, 0)))
+    return runs.groupBy(F.col("userId").alias("user_id"), "period", "level").agg(
+        F.timestamp_millis(F.min("_first")).alias("started"), F.timestamp_millis(F.max("_last")).alias("ended"),
+        F.sum("_n").alias("events"))
+
+
+def user_level_periods_query(spark, root):
+    """Subscription periods of every user."""
+    return user_level_periods(_log(spark, root))

@@ -24,6 +24,7 @@ CASES = [
     ("chart_missing_region_days", an.chart_missing_region_days_query),
     ("chart_track_runs", an.chart_track_runs_query),
     ("catalog_match_rates", an.catalog_match_rates_query),
+    ("user_level_periods", an.user_level_periods_query),
 ]
 
 
@@ -51,3 +52,14 @@ def test_downgrade_phase_ties_and_repeats(spark):
     assert got == {(100, 0, "u1"): 3, (200, 1, "u1"): 3, (200, 2, "u1"): 3, (300, 3, "u1"): 1,
                    (400, 4, "u1"): 0, (50, 0, "u2"): 0}
     assert an.downgrade_phase(df).count() == 7
+
+
+def test_level_periods_stitch_across_hours(spark):
+    # Made-up events: user u1 is free, then paid across an hour boundary, then free again.
+    hour = 3_600_000
+    rows = [("u1", 10, 1, 0, "free"), ("u1", hour - 1, 1, 1, "free"), ("u1", hour + 5, 1, 2, "free"),
+            ("u1", hour + 9, 1, 3, "paid"), ("u1", 3 * hour, 2, 0, "paid"), ("u1", 3 * hour + 1, 2, 1, "free"),
+            ("", 20, 3, 0, "free"), ("u2", 7, 4, 0, "paid")]
+    df = spark.createDataFrame(rows, "userId string, ts bigint, sessionId bigint, itemInSession int, level string")
+    got = sorted((r.user_id, r.period, r.level, r.events) for r in an.user_level_periods(df).collect())
+    assert got == [("u1", 1, "free", 3), ("u1", 2, "paid", 2), ("u1", 3, "free", 1), ("u2", 1, "paid", 1)]
