@@ -411,3 +411,23 @@ def user_level_periods(log: DataFrame) -> DataFrame:
 def user_level_periods_query(spark, root):
     """Subscription periods of every user."""
     return user_level_periods(_log(spark, root))
+
+
+def session_gap_stats(log: DataFrame) -> DataFrame:
+    """Seconds between consecutive plays of a session, per level of the later play.
+
+    Plays are ordered by (ts, itemInSession) within each (sessionId, userId);
+    one window partition is one listening session, so its size is bounded by a
+    session, not by how active the user is overall.
+    """
+    p = plays(log).where(F.col("ts").isNotNull() & F.col("sessionId").isNotNull())
+    w = Window.partitionBy("sessionId", "userId").orderBy("ts", "itemInSession")
+    gaps = p.select("level", ((F.col("ts") - F.lag("ts").over(w)) / 1000.0).alias("gap"))
+    return (gaps.where(F.col("gap").isNotNull())
+            .groupBy("level").agg(F.count(F.lit(1)).alias("gaps"), F.avg("gap").alias("mean_gap_seconds"),
+                                  F.max("gap").alias("max_gap_seconds")))
+
+
+def session_gap_stats_query(spark, root):
+    """Gaps between consecutive plays within sessions, per level."""
+    return session_gap_stats(_log(spark, root))

@@ -25,6 +25,7 @@ CASES = [
     ("chart_track_runs", an.chart_track_runs_query),
     ("catalog_match_rates", an.catalog_match_rates_query),
     ("user_level_periods", an.user_level_periods_query),
+    ("session_gap_stats", an.session_gap_stats_query),
 ]
 
 
