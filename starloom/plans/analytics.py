@@ -431,3 +431,31 @@ def session_gap_stats(log: DataFrame) -> DataFrame:
 def session_gap_stats_query(spark, root):
     """Gaps between consecutive plays within sessions, per level."""
     return session_gap_stats(_log(spark, root))
+
+
+def region_hit_share(chart: DataFrame) -> DataFrame:
+    """Share of each region's daily chart streams taken by tracks charting in
+    every region that day.
+
+    Over distinct chart rows with a region and streams: a track is global on a
+    date when it charts in as many regions as charted that date.  Per (date,
+    region): total streams, streams of global tracks, and their ratio.
+    """
+    rows = charted_rows(chart).where(F.col("region").isNotNull() & F.col("streams").isNotNull())
+    day_regions = rows.groupBy("date").agg(F.count_distinct("region").alias("_regions"))
+    track_regions = rows.groupBy("date", "url").agg(F.count_distinct("region").alias("_track_regions"))
+    global_tracks = (track_regions.join(day_regions, on="date")
+                     .where(F.col("_track_regions") == F.col("_regions")).select("date", "url")
+                     .withColumn("_global", F.lit(True)))
+    tagged = rows.join(global_tracks, on=["date", "url"], how="left")
+    streams = F.col("streams").cast("bigint")
+    out = tagged.groupBy("date", "region").agg(
+        F.sum(streams).alias("total_streams"),
+        F.coalesce(F.sum(F.when(F.col("_global"), streams)), F.lit(0).cast("bigint")).alias("hit_streams"))
+    return out.withColumn("hit_share", F.when(F.col("total_streams") != 0,
+                                              F.col("hit_streams") / F.col("total_streams")))
+
+
+def region_hit_share_query(spark, root):
+    """Daily share of chart streams taken by tracks charting everywhere."""
+    return region_hit_share(_chart(spark, root))

@@ -26,6 +26,7 @@ CASES = [
     ("catalog_match_rates", an.catalog_match_rates_query),
     ("user_level_periods", an.user_level_periods_query),
     ("session_gap_stats", an.session_gap_stats_query),
+    ("region_hit_share", an.region_hit_share_query),
 ]
 
 
