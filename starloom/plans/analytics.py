@@ -330,37 +330,36 @@ def chart_track_runs(chart: DataFrame) -> DataFrame:
 def catalog_match_rates(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per UTC day: plays, and how many find a catalog song under each match rule.
 
-    ``exact``       title and artist equal as text;
-    ``stripped``    title, artist and exact length equal after removing apostrophes;
+    ``exact``        title and artist equal as text;
+    ``stripped``     title, artist and exact length equal after removing apostrophes;
     ``whole_second`` title and artist equal and lengths equal after half-up
-                    rounding to whole seconds.
-    Each rule is a semi join against the distinct catalog keys of that rule,
-    so a play counts at most once per rule.
+                     rounding to whole seconds.
+    The log is read once: each rule is a left join against that rule's
+    distinct catalog keys (so it never multiplies a play) adding a match flag,
+    and one aggregate per day counts the flags.
     """
     from starloom.functions.text import round_half_up, strip_apostrophes
 
     p = plays(log).where(F.col("ts").isNotNull()).select(
-        _day().alias("day"), "song", "artist", "length")
+        _day().alias("day"),
+        F.col("song").alias("exact_t"), F.col("artist").alias("exact_a"),
+        strip_apostrophes("song").alias("stripped_t"), strip_apostrophes("artist").alias("stripped_a"),
+        F.col("length").alias("stripped_d"),
+        F.col("song").alias("whole_second_t"), F.col("artist").alias("whole_second_a"),
+        round_half_up("length").alias("whole_second_d"))
     keys = {
-        "exact": (catalog.select(F.col("title").alias("_t"), F.col("artist_name").alias("_a")),
-                  [F.col("song").alias("_t"), F.col("artist").alias("_a")]),
-        "stripped": (catalog.select(strip_apostrophes("title").alias("_t"),
-                                    strip_apostrophes("artist_name").alias("_a"), F.col("duration").alias("_d")),
-                     [strip_apostrophes("song").alias("_t"), strip_apostrophes("artist").alias("_a"),
-                      F.col("length").alias("_d")]),
-        "whole_second": (catalog.select(F.col("title").alias("_t"), F.col("artist_name").alias("_a"),
-                                        round_half_up("duration").alias("_d")),
-                         [F.col("song").alias("_t"), F.col("artist").alias("_a"),
-                          round_half_up("length").alias("_d")]),
+        "exact": [F.col("title"), F.col("artist_name")],
+        "stripped": [strip_apostrophes("title"), strip_apostrophes("artist_name"), F.col("duration")],
+        "whole_second": [F.col("title"), F.col("artist_name"), round_half_up("duration")],
     }
-    out = p.groupBy("day").agg(F.count(F.lit(1)).alias("plays"))
-    for rule, (cat_keys, play_cols) in keys.items():
-        names = [c for c in cat_keys.columns]
-        matched = (p.select("day", *play_cols)
-                   .join(cat_keys.distinct(), on=names, how="left_semi")
-                   .groupBy("day").agg(F.count(F.lit(1)).alias(f"matched_{rule}")))
-        out = out.join(matched, on="day", how="left")
-    return out.select("day", "plays", *[F.coalesce(f"matched_{r}", F.lit(0)).alias(f"matched_{r}") for r in keys])
+    for rule, cols in keys.items():
+        names = [f"{rule}_{suffix}" for suffix in ("t", "a", "d")[:len(cols)]]
+        distinct_keys = (catalog.select(*[c.alias(n) for c, n in zip(cols, names)]).distinct()
+                         .withColumn(f"matched_{rule}", F.lit(True)))
+        p = p.join(distinct_keys, on=names, how="left")
+    return p.groupBy("day").agg(
+        F.count(F.lit(1)).alias("plays"),
+        *[F.count_if(F.coalesce(F.col(f"matched_{r}"), F.lit(False))).alias(f"matched_{r}") for r in keys])
 
 
 def chart_track_runs_query(spark, root):
