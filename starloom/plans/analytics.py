@@ -457,3 +457,31 @@ def region_hit_share(chart: DataFrame) -> DataFrame:
 def region_hit_share_query(spark, root):
     """Daily share of chart streams taken by tracks charting everywhere."""
     return region_hit_share(_chart(spark, root))
+
+
+def listener_retention_weekly(log: DataFrame) -> DataFrame:
+    """Per ISO week (Monday start) and level: playing users, how many of them
+    play again (at any level) the following week, and that share.
+
+    The share is NULL for a week whose following week has no plays at all, so
+    the last week of the data does not read as zero retention.
+    """
+    week = F.to_date(F.date_trunc("week", from_epoch_millis("ts")))
+    uw = (plays(log).where(F.col("ts").isNotNull() & F.col("userId").isNotNull() & (F.col("userId") != ""))
+          .select("userId", "level", week.alias("week_start")).distinct())
+    active = uw.select("userId", "week_start").distinct()
+    again = active.select("userId", F.date_sub("week_start", 7).alias("week_start"), F.lit(True).alias("_again"))
+    weeks = active.select("week_start").distinct()
+    followed = weeks.select(F.date_sub("week_start", 7).alias("week_start"), F.lit(True).alias("_followed"))
+    counts = (uw.join(again, on=["userId", "week_start"], how="left")
+              .groupBy("week_start", "level")
+              .agg(F.count(F.lit(1)).alias("users"),
+                   F.count_if(F.coalesce(F.col("_again"), F.lit(False))).alias("retained")))
+    out = counts.join(followed, on="week_start", how="left")
+    return out.select("week_start", "level", "users", "retained",
+                      F.when(F.col("_followed"), F.col("retained") / F.col("users")).alias("retention"))
+
+
+def listener_retention_weekly_query(spark, root):
+    """Week-over-week retention of playing users per level."""
+    return listener_retention_weekly(_log(spark, root))

@@ -27,6 +27,7 @@ CASES = [
     ("user_level_periods", an.user_level_periods_query),
     ("session_gap_stats", an.session_gap_stats_query),
     ("region_hit_share", an.region_hit_share_query),
+    ("listener_retention_weekly", an.listener_retention_weekly_query),
 ]
 
 
