@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.text import round_half_up, strip_apostrophes
 from starloom.functions.time import from_epoch_millis
+from starloom.operators.dedupe import first_per_key
 from starloom.operators.quality import region_coverage
 from starloom.plans.play_star import plays
 from starloom.session import ensure_utc
@@ -485,3 +486,35 @@ def listener_retention_weekly(log: DataFrame) -> DataFrame:
 def listener_retention_weekly_query(spark, root):
     """Week-over-week retention of playing users per level."""
     return listener_retention_weekly(_log(spark, root))
+
+
+DAY_MS = 86_400_000
+
+
+def upgrade_conversion(log: DataFrame, days: int = 7) -> DataFrame:
+    """Per cohort week (ISO week of a user's first play): users whose first play
+    was at level ``free``, how many submit an upgrade within ``days`` days of
+    that first play, and the share.
+
+    The first play is a survivor per user (grouped, map-side combined); the
+    upgrade submissions, a few per user, are joined to it by user.
+    """
+    known = F.col("userId").isNotNull() & (F.col("userId") != "") & F.col("ts").isNotNull()
+    p = plays(log).where(known).select("userId", "ts", "sessionId", "itemInSession", "level")
+    first = first_per_key(p, ["userId"], ["ts", "sessionId", "itemInSession", "level"], cols=["ts", "level"])
+    free = first.where(F.col("level") == "free").select("userId", F.col("ts").alias("_first"))
+    ups = log.where(known & (F.col("page") == "Submit Upgrade")).select("userId", F.col("ts").alias("_up"))
+    converted = (free.join(ups, on="userId")
+                 .where(F.col("_up").between(F.col("_first"), F.col("_first") + F.lit(days * DAY_MS)))
+                 .select("userId").distinct().withColumn("_converted", F.lit(True)))
+    cohort = (free.withColumn("week_start", F.to_date(F.date_trunc("week", from_epoch_millis("_first"))))
+              .join(converted, on="userId", how="left"))
+    out = cohort.groupBy("week_start").agg(
+        F.count(F.lit(1)).alias("free_users"),
+        F.count_if(F.coalesce(F.col("_converted"), F.lit(False))).alias("converted"))
+    return out.withColumn("conversion", F.col("converted") / F.col("free_users"))
+
+
+def upgrade_conversion_query(spark, root):
+    """Seven-day upgrade conversion of free users per cohort week."""
+    return upgrade_conversion(_log(spark, root))

@@ -28,6 +28,7 @@ CASES = [
     ("session_gap_stats", an.session_gap_stats_query),
     ("region_hit_share", an.region_hit_share_query),
     ("listener_retention_weekly", an.listener_retention_weekly_query),
+    ("upgrade_conversion", an.upgrade_conversion_query),
 ]
 
 
