@@ -415,12 +415,15 @@ def user_level_periods_query(spark, root):
 def session_gap_stats(log: DataFrame) -> DataFrame:
     """Seconds between consecutive plays of a session, per level of the later play.
 
-    Plays are ordered by (ts, itemInSession) within each (sessionId, userId);
+    Redelivered events count once (distinct play rows).  Plays are ordered by
+    (ts, itemInSession, level, song, artist) within each (sessionId, userId);
     one window partition is one listening session, so its size is bounded by a
     session, not by how active the user is overall.
     """
-    p = plays(log).where(F.col("ts").isNotNull() & F.col("sessionId").isNotNull())
-    w = Window.partitionBy("sessionId", "userId").orderBy("ts", "itemInSession")
+    p = (plays(log).where(F.col("ts").isNotNull() & F.col("sessionId").isNotNull())
+         .select("sessionId", "userId", "ts", "itemInSession", "level", "song", "artist").distinct())
+    w = Window.partitionBy("sessionId", "userId").orderBy(
+        "ts", "itemInSession", *[F.col(c).asc_nulls_last() for c in ("level", "song", "artist")])
     gaps = p.select("level", ((F.col("ts") - F.lag("ts").over(w)) / 1000.0).alias("gap"))
     return (gaps.where(F.col("gap").isNotNull())
             .groupBy("level").agg(F.count(F.lit(1)).alias("gaps"), F.avg("gap").alias("mean_gap_seconds"),
@@ -518,3 +521,29 @@ def upgrade_conversion(log: DataFrame, days: int = 7) -> DataFrame:
 def upgrade_conversion_query(spark, root):
     """Seven-day upgrade conversion of free users per cohort week."""
     return upgrade_conversion(_log(spark, root))
+
+
+def skip_rate_by_song(log: DataFrame, within_seconds: int = 30) -> DataFrame:
+    """Per (song, artist): plays, plays followed within ``within_seconds`` by the
+    next play of the same session, and that share.
+
+    Redelivered events count once (distinct play rows).  The next play is
+    found with a window per (sessionId, userId) in (ts, itemInSession, song,
+    artist, length) order, so a window partition is one listening session.
+    """
+    p = (plays(log).where(F.col("ts").isNotNull() & F.col("sessionId").isNotNull()
+                          & F.col("song").isNotNull() & F.col("artist").isNotNull())
+         .select("sessionId", "userId", "ts", "itemInSession", "song", "artist", "length").distinct())
+    w = Window.partitionBy("sessionId", "userId").orderBy(
+        "ts", "itemInSession", "song", "artist", F.col("length").asc_nulls_last())
+    gap = F.lead("ts").over(w) - F.col("ts")
+    flagged = p.select("song", "artist", (gap < within_seconds * 1000).alias("_skipped"))
+    out = flagged.groupBy("song", "artist").agg(
+        F.count(F.lit(1)).alias("plays"),
+        F.count_if(F.coalesce(F.col("_skipped"), F.lit(False))).alias("skipped"))
+    return out.withColumn("skip_rate", F.col("skipped") / F.col("plays"))
+
+
+def skip_rate_by_song_query(spark, root):
+    """Share of each song's plays skipped within 30 seconds."""
+    return skip_rate_by_song(_log(spark, root))

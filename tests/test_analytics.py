@@ -29,6 +29,7 @@ CASES = [
     ("region_hit_share", an.region_hit_share_query),
     ("listener_retention_weekly", an.listener_retention_weekly_query),
     ("upgrade_conversion", an.upgrade_conversion_query),
+    ("skip_rate_by_song", an.skip_rate_by_song_query),
 ]
 
 

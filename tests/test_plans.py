@@ -19,7 +19,7 @@ NATIVE = [
     an.session_play_counts_query, an.unmatched_play_report_query, an.downgrade_phase_query,
     an.repeated_event_report_query, an.artist_attribute_conflicts_query, an.chart_trends_top_query,
     an.chart_artist_trends_query, an.chart_new_entries_query, an.daily_region_coverage_query,
-    an.chart_missing_region_days_query, an.chart_track_runs_query, an.catalog_match_rates_query, an.user_level_periods_query, an.session_gap_stats_query, an.region_hit_share_query, an.listener_retention_weekly_query, an.upgrade_conversion_query,
+    an.chart_missing_region_days_query, an.chart_track_runs_query, an.catalog_match_rates_query, an.user_level_periods_query, an.session_gap_stats_query, an.region_hit_share_query, an.listener_retention_weekly_query, an.upgrade_conversion_query, an.skip_rate_by_song_query,
     cs.chart_artists_dim_query, cs.chart_regions_dim_query,
     lk.session_item_table_query, lk.user_session_table_query, lk.song_listener_table_query,
 ]
