@@ -13,7 +13,7 @@ comparison per member, and no link between different groups is missed.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -36,14 +36,13 @@ def _shingles(block: TextBlock, size: int) -> tuple[np.ndarray, np.ndarray]:
     return shingle_hashes(SpanHash(block.data)(words.starts, words.ends), words.bounds, size)
 
 
-def count_shingles(docs: DataFrame, size: int) -> np.ndarray:
-    """How often n-grams occur in all documents, in counters that several n-grams share."""
+def count_cells(frame: DataFrame, cells: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]]) -> np.ndarray:
+    """How often each counter is named by ``cells``, over all rows of ``frame``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << COUNTER_BITS, dtype=np.uint32)
-        for block in text_blocks(batches):
-            cells = (_shingles(block, size)[0] >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
-            total += np.bincount(cells, minlength=len(total)).astype(np.uint32)
+        for found in cells(batches):
+            total += np.bincount(found, minlength=len(total)).astype(np.uint32)
         for k, part in enumerate(total.reshape(-1, 1 << CHUNK_BITS)):
             if part.any():
                 yield pa.RecordBatch.from_pydict({"chunk": pa.array([k], pa.int32()), "counts": [part.tobytes()]})
@@ -59,11 +58,17 @@ def count_shingles(docs: DataFrame, size: int) -> np.ndarray:
 
     schema = "chunk int, counts binary"
     total = np.zeros((1 << (COUNTER_BITS - CHUNK_BITS), 1 << CHUNK_BITS), dtype=np.uint64)
-    for row in docs.select("text").mapInArrow(count, schema).repartition("chunk").mapInArrow(add, schema).collect():
+    for row in frame.mapInArrow(count, schema).repartition("chunk").mapInArrow(add, schema).collect():
         total[row.chunk] = np.frombuffer(row.counts, dtype=np.uint64)
     return total.ravel()
 
 
+def count_shingles(docs: DataFrame, size: int) -> np.ndarray:
+    """How often n-grams occur in all documents, in counters that several n-grams share."""
+    return count_cells(docs.select("text"), lambda batches: (
+        (_shingles(block, size)[0] >> np.uint64(64 - COUNTER_BITS)).astype(np.int64) for block in text_blocks(batches)))
+
+
 class GlobalOrder:
     """Places of n-grams in the global order and the pivots that cut it into fragments."""
 
@@ -110,15 +115,18 @@ def _describe(order, percent: int):
     return describe
 
 
-def _cut(order):
+def _cut(order, wanted):
+    """Sets of the wanted documents, a row for each fragment; a few others may slip in."""
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
+        chosen = (batch.filter(pa.array(wanted.value[batch.column("cell").to_numpy()])) for batch in batches)
+        for block in text_blocks(chosen):
             keys, fragments, places = [], [], []
             for found in order.value.sets(block):
-                ends = np.searchsorted(found, order.value.pivots)
-                for k, part in enumerate(np.split(found, ends)):
+                key = _key(found)
+                for k, part in enumerate(np.split(found, np.searchsorted(found, order.value.pivots))):
                     if len(part):
-                        keys.append(_key(found))
+                        keys.append(key)
                         fragments.append(k)
                         places.append(part.view(np.int64))
             yield pa.RecordBatch.from_arrays([pa.array(keys, pa.binary()), pa.array(fragments, pa.int32()),
@@ -130,23 +138,35 @@ def _cut(order):
 _PLACES = pa.list_(pa.int64())
 
 
-def _similar_sizes(a: str, b: str, percent: int) -> Column:
-    return 100 * F.least(a, b) >= percent * F.greatest(a, b)
+def _may_match(percent: int) -> Column:
+    """Whether sets a and b can be similar if the n-gram at ``at_a`` and ``at_b`` is the first they share.
+
+    Their sizes must be close, and enough n-grams must follow in both.
+    """
+    room = F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b"))
+    return ((100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+            & (room * (100 + percent) >= percent * (F.col("n_a") + F.col("n_b"))))
 
 
 def _linked(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, order, percent: int) -> DataFrame:
-    """The pairs (a, b) that are similar enough, by overlaps counted per fragment."""
-    wanted = nodes.join(pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node")))
-                        .distinct(), "node")
-    texts = docs.select("doc_id", "text").join(wanted.select("doc_id").distinct(), "doc_id", "left_semi")
-    parts = texts.select("text").mapInArrow(_cut(order), "set_key binary, fragment int, places array<bigint>")
-    parts = stored(parts.dropDuplicates(["set_key", "fragment"]).join(wanted.select("set_key", "node", "n"), "set_key")
-                   .select("node", "n", "fragment", "places"), "shingle-fragments")
+    """The pairs (a, b) that are similar enough, by overlaps counted per fragment.
+
+    Texts are not shuffled: a table of counters tells each task which documents to cut.
+    """
+    cell = F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - COUNTER_BITS).alias("cell")
+    wanted = nodes.select("set_key", "doc_id", "node", "n").join(
+        pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node")
+    cells = count_cells(wanted.select(cell), lambda batches: (b.column("cell").to_numpy() for b in batches))
+    parts = docs.select(cell, "text").mapInArrow(_cut(order, docs.sparkSession.sparkContext.broadcast(cells > 0)),
+                                                 "set_key binary, fragment int, places array<bigint>")
+    parts = stored(parts.join(wanted, "set_key").select("node", "n", "fragment", "places"), "shingle-fragments")
     left = parts.select(F.col("node").alias("a"), F.col("n").alias("n_a"), "fragment", F.col("places").alias("p_a"))
     right = parts.select(F.col("node").alias("b"), F.col("n").alias("n_b"), "fragment", F.col("places").alias("p_b"))
     overlaps = (pairs.select("a", "b").join(left, "a").join(right, ["b", "fragment"])
-                .select("a", "b", "n_a", "n_b", F.size(F.array_intersect("p_a", "p_b")).alias("part")))
-    total = overlaps.groupBy("a", "b", "n_a", "n_b").agg(F.sum("part").alias("shared"))
+                .select("a", "b", "n_a", "n_b", "fragment", F.size(F.array_intersect("p_a", "p_b")).alias("part")))
+    # Repeated rows of a document repeat its fragments; each counts once.
+    once = overlaps.groupBy("a", "b", "n_a", "n_b", "fragment").agg(F.max("part").alias("part"))
+    total = once.groupBy("a", "b", "n_a", "n_b").agg(F.sum("part").alias("shared"))
     return total.where(100 * F.col("shared") >= percent * (F.col("n_a") + F.col("n_b") - F.col("shared"))).select("a", "b")
 
 
@@ -174,10 +194,13 @@ def near_duplicate_classes(docs: DataFrame, size: int = SIZE, percent: int = PER
     ).withColumn("node", F.monotonically_increasing_id()), "shingle-nodes")
 
     postings = nodes.select("node", "n", F.posexplode("first_places").alias("at", "place"))
-    meeting = postings.groupBy("place").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last")
-    shared = stored(postings.join(meeting.select("place", "hub"), "place"), "shared-shingles")
-    hubs = (shared.where("node <> hub").groupBy("node", "hub").count().groupBy("node")
-            .agg(F.max_by("hub", F.struct("count", "hub")).alias("hub")))
+    meeting = postings.groupBy("place").agg(F.min(F.struct("node", "n", "at")).alias("hub"), F.max("node").alias("last"))
+    shared = stored(postings.join(meeting.where("hub.node < last").select("place", "hub"), "place"), "shared-shingles")
+    hubs = shared.select(F.col("node").alias("node"), F.col("hub.node").alias("hub"), F.col("n").alias("n_a"),
+                         F.col("at").alias("at_a"), F.col("hub.n").alias("n_b"), F.col("hub.at").alias("at_b"))
+    hubs = (hubs.where((F.col("node") != F.col("hub")) & _may_match(percent)).groupBy("node", "hub").count()
+            .groupBy("node").agg(F.max_by("hub", F.struct("count", "hub")).alias("hub")))
+    hubs = stored(hubs, "shingle-pairs")
     links = stored(_linked(hubs.select(F.col("node").alias("a"), F.col("hub").alias("b")),
                            nodes, docs, order, percent), "shingle-links")
 
@@ -188,11 +211,8 @@ def near_duplicate_classes(docs: DataFrame, size: int = SIZE, percent: int = PER
     rows = rows.join(split.select("place"), "place", "left_semi")
     one, two = (rows.select("place", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "n", "at", "component")))
                 for side in "ab")
-    # The first n-gram that two similar sets share leaves room for all the others they need.
-    room = F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b"))
-    rest = (one.join(two, "place").where((F.col("node_a") < F.col("node_b")) & (F.col("component_a") != F.col("component_b"))
-                                         & _similar_sizes("n_a", "n_b", percent)
-                                         & (room * (100 + percent) >= percent * (F.col("n_a") + F.col("n_b"))))
+    rest = (one.join(two, "place").where((F.col("node_a") < F.col("node_b")) & _may_match(percent)
+                                         & (F.col("component_a") != F.col("component_b")))
             .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct())
     links = links.unionByName(_linked(stored(rest, "shingle-pairs"), nodes, docs, order, percent))
 
