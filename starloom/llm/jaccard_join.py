@@ -139,13 +139,14 @@ _PLACES = pa.list_(pa.int64())
 
 
 def _may_match(percent: int) -> Column:
-    """Whether sets a and b can be similar if the n-gram at ``at_a`` and ``at_b`` is the first they share.
+    """Whether sets a and b can be similar, given the ``count`` of first n-grams that they share.
 
-    Their sizes must be close, and enough n-grams must follow in both.
+    Beyond the first n-grams of the set whose list ends earlier, that set has one
+    n-gram less than it needs at least; so the lists must already share the rest.
     """
-    room = F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b"))
-    return ((100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-            & (room * (100 + percent) >= percent * (F.col("n_a") + F.col("n_b"))))
+    needed = F.ceil(F.greatest("n_a", "n_b") * percent / 100)
+    overlap = F.ceil((F.col("n_a") + F.col("n_b")) * percent / (100 + percent))
+    return (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")) & (F.col("count") > overlap - needed)
 
 
 def _linked(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, order, percent: int) -> DataFrame:
@@ -193,27 +194,27 @@ def near_duplicate_classes(docs: DataFrame, size: int = SIZE, percent: int = PER
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("first_places").alias("first_places"),
     ).withColumn("node", F.monotonically_increasing_id()), "shingle-nodes")
 
-    postings = nodes.select("node", "n", F.posexplode("first_places").alias("at", "place"))
-    meeting = postings.groupBy("place").agg(F.min(F.struct("node", "n", "at")).alias("hub"), F.max("node").alias("last"))
+    postings = nodes.select("node", "n", F.explode("first_places").alias("place"))
+    meeting = postings.groupBy("place").agg(F.min(F.struct("node", "n")).alias("hub"), F.max("node").alias("last"))
     shared = stored(postings.join(meeting.where("hub.node < last").select("place", "hub"), "place"), "shared-shingles")
-    hubs = shared.select(F.col("node").alias("node"), F.col("hub.node").alias("hub"), F.col("n").alias("n_a"),
-                         F.col("at").alias("at_a"), F.col("hub.n").alias("n_b"), F.col("hub.at").alias("at_b"))
-    hubs = (hubs.where((F.col("node") != F.col("hub")) & _may_match(percent)).groupBy("node", "hub").count()
-            .groupBy("node").agg(F.max_by("hub", F.struct("count", "hub")).alias("hub")))
+    hubs = (shared.where("node <> hub.node")
+            .groupBy("node", F.col("hub.node").alias("hub"), F.col("n").alias("n_a"), F.col("hub.n").alias("n_b")).count()
+            .where(_may_match(percent)).groupBy("node").agg(F.max_by("hub", F.struct("count", "hub")).alias("hub")))
     hubs = stored(hubs, "shingle-pairs")
     links = stored(_linked(hubs.select(F.col("node").alias("a"), F.col("hub").alias("b")),
                            nodes, docs, order, percent), "shingle-links")
 
     known = connected_components(links)
     rows = shared.join(known, "node", "left").select(
-        "place", "node", "n", "at", F.coalesce("component", "node").alias("component"))
+        "place", "node", "n", F.coalesce("component", "node").alias("component"))
     split = rows.groupBy("place").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     rows = rows.join(split.select("place"), "place", "left_semi")
-    one, two = (rows.select("place", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "n", "at", "component")))
+    one, two = (rows.select("place", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "n", "component")))
                 for side in "ab")
-    rest = (one.join(two, "place").where((F.col("node_a") < F.col("node_b")) & _may_match(percent)
-                                         & (F.col("component_a") != F.col("component_b")))
-            .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct())
+    rest = (one.join(two, "place").where((F.col("node_a") < F.col("node_b")) & (F.col("component_a") != F.col("component_b"))
+                                         & (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")))
+            .groupBy(F.col("node_a").alias("a"), F.col("node_b").alias("b"), "n_a", "n_b").count()
+            .where(_may_match(percent)).select("a", "b"))
     links = links.unionByName(_linked(stored(rest, "shingle-pairs"), nodes, docs, order, percent))
 
     classes = nodes.select("set_key", "node", "doc_id").join(connected_components(links), "node", "left")
