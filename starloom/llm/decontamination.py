@@ -61,6 +61,7 @@ def read_items(items: pa.Table, window: int) -> Items:
     words = runs(block.data, block.offsets, ALNUM)
     hashes = SpanHash(block.data)(words.starts, words.ends)
     vocabulary, ranks = np.unique(hashes, return_inverse=True)
+    vocabulary = vocabulary if len(vocabulary) else np.zeros(1, np.uint64)
     spaced, starts = _with_gaps(ranks + 1, words.bounds, window + 1)
     counts = np.diff(words.bounds)
     n = np.where(counts >= window, counts - window + 1, np.minimum(counts, 1))
