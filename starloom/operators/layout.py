@@ -1,4 +1,4 @@
-"""Table layout for joins and shaping a batch like its target."""
+"""Shape a batch like its target table."""
 
 from __future__ import annotations
 
@@ -7,33 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def distribute(df: DataFrame, style: str, key: str | None = None, partitions: int | None = None,
-               max_broadcast_rows: int = 1_000_000) -> DataFrame:
-    """Lay a table out for later joins.
-
-    ``even``  round-robin over ``partitions`` tasks;
-    ``key``   hash-partitioned on ``key`` so joins and aggregates on it reuse the layout;
-    ``all``   a copy on every executor (broadcast), allowed only when the table is
-              proven to hold at most ``max_broadcast_rows`` rows — otherwise it is
-              hash-partitioned on ``key`` (or spread evenly) instead;
-    ``auto``  left to the planner and adaptive execution.
-    """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if style == "even":
-        return df.repartition(n)
-    if style == "key":
-        if key is None:
-            raise ValueError("style 'key' needs a key column")
-        return df.repartition(n, F.col(key))
-    if style == "all":
-        if df.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
-            return F.broadcast(df)
-        return df.repartition(n, F.col(key)) if key else df.repartition(n)
-    if style == "auto":
-        return df
-    raise ValueError(f"unknown distribution style {style!r}")
-
-
 def conform_to(batch: DataFrame, schema: T.StructType) -> DataFrame:
     """Shape a batch like its target: names by position, types by a lenient cast.
 

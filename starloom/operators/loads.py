@@ -1,8 +1,8 @@
 """Load modes as pure functions from (target, batch) to the next table state.
 
 Parquet tables cannot be updated in place, and overwriting a path that the
-same plan reads fails, so ``write_table_state`` writes the next state to a
-fresh staging folder first and only then replaces the target from there.
+same plan reads fails, so ``write_table_state`` writes the next state beside the
+table and then renames it.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from starloom.operators.dedupe import first_per_key, last_per_key
 from starloom.operators.keys import assign_identity
@@ -106,12 +105,18 @@ def insert_new_members(dim: DataFrame, members: DataFrame, natural_key: Sequence
     return dim.unionByName(numbered.select(*dim.columns))
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The file system of ``path`` and a function that makes its paths."""
+    make = spark._jvm.org.apache.hadoop.fs.Path
+    return make(path).getFileSystem(spark._jsc.hadoopConfiguration()), make
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
+    """Whether a table is stored at ``path``; completes a switch that was interrupted."""
+    files, at = _file_system(spark, path)
+    if files.exists(at(path)):
         return True
-    except AnalysisException:
-        return False
+    return files.exists(at(f"{path}.next/_SUCCESS")) and files.rename(at(f"{path}.next"), at(path))
 
 
 def create_if_missing(spark: SparkSession, path: str, schema) -> bool:
@@ -134,7 +139,7 @@ def load_if_empty(spark: SparkSession, path: str, source: DataFrame) -> bool:
 
     Returns True when it loaded.
     """
-    if table_exists(spark, path) and not spark.read.parquet(path).isEmpty():
+    if not read_or_empty(spark, path, source.schema).isEmpty():
         return False
     source.write.mode("overwrite").parquet(path)
     return True
@@ -143,25 +148,21 @@ def load_if_empty(spark: SparkSession, path: str, source: DataFrame) -> bool:
 def write_table_state(df: DataFrame, path: str, scratch: str, partition_by: Sequence[str] = ()) -> str:
     """Replace the table at ``path`` with ``df``, which may read ``path`` itself.
 
-    The new state is first written under ``scratch`` (a folder of this run),
-    then copied over the target, so the target is never read and overwritten
-    in the same step.
+    The new state is written beside the table and takes its place by renaming, so
+    a load that is interrupted leaves either the old or the new rows.  The old state
+    moves to ``scratch`` and is kept there.
     """
     spark = df.sparkSession
-    if not table_exists(spark, path):
-        # Nothing can read a table that does not exist yet: write it directly.
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        return path
-    staged = f"{scratch.rstrip('/')}/{uuid.uuid4().hex[:12]}"
+    present = table_exists(spark, path)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(staged)
-    out = spark.read.parquet(staged).write.mode("overwrite")
-    if partition_by:
-        out = out.partitionBy(*partition_by)
-    out.parquet(path)
+    writer.parquet(f"{path}.next")
+    files, at = _file_system(spark, path)
+    if present:
+        files.mkdirs(at(scratch))
+        files.rename(at(path), at(f"{scratch.rstrip('/')}/{uuid.uuid4().hex[:12]}"))
+    if not files.rename(at(f"{path}.next"), at(path)):
+        raise OSError(f"cannot put the new state in place at {path}")
+    spark.catalog.refreshByPath(path)
     return path

@@ -90,12 +90,20 @@ def key_breaches(df: DataFrame, table_name: str, key: str) -> DataFrame:
         .withColumn("passed", F.col("violations") == 0)
 
 
-def enforce(report: DataFrame, passed_col: str = "passed", label_cols: Sequence[str] | None = None) -> DataFrame:
-    """Raise ``DataQualityError`` listing the failed rows of a check report."""
+def enforce(report: DataFrame, passed_col: str = "passed", label_cols: Sequence[str] | None = None,
+            report_path: str | None = None) -> DataFrame:
+    """Raise ``DataQualityError`` when rows of a check report failed.
+
+    The error states how many failed and shows a few; with ``report_path``, all
+    failed rows are first written there as a table.
+    """
     failed = report.where(~F.col(passed_col) | F.col(passed_col).isNull())
-    rows = failed.limit(50).collect()
-    if rows:
+    count = failed.count()
+    if count:
+        if report_path:
+            failed.write.mode("overwrite").parquet(report_path)
+        rows = failed.limit(5).collect()
         labels = label_cols or [c for c in report.columns if c != passed_col]
         shown = "; ".join(", ".join(f"{c}={r[c]}" for c in labels) for r in rows)
-        raise DataQualityError(f"data quality check failed: {shown}")
+        raise DataQualityError(f"{count} data quality checks failed, such as {shown}")
     return report

@@ -497,7 +497,7 @@ DAY_MS = 86_400_000
 def upgrade_conversion(log: DataFrame, days: int = 7) -> DataFrame:
     """Per cohort week (ISO week of a user's first play): users whose first play
     was at level ``free``, how many submit an upgrade within ``days`` days of
-    that first play, and the share.
+    that first play, and the share, NULL while some of the days lie beyond the log.
 
     The first play is a survivor per user (grouped, map-side combined); the
     upgrade submissions, a few per user, are joined to it by user.
@@ -514,8 +514,11 @@ def upgrade_conversion(log: DataFrame, days: int = 7) -> DataFrame:
               .join(converted, on="userId", how="left"))
     out = cohort.groupBy("week_start").agg(
         F.count(F.lit(1)).alias("free_users"),
-        F.count_if(F.coalesce(F.col("_converted"), F.lit(False))).alias("converted"))
-    return out.withColumn("conversion", F.col("converted") / F.col("free_users"))
+        F.count_if(F.coalesce(F.col("_converted"), F.lit(False))).alias("converted"),
+        F.max("_first").alias("_last_start"))
+    end = F.broadcast(log.agg((F.max("ts") - F.lit(days * DAY_MS)).alias("_complete")))  # one row
+    return out.join(end).select("week_start", "free_users", "converted", F.when(
+        F.col("_last_start") <= F.col("_complete"), F.col("converted") / F.col("free_users")).alias("conversion"))
 
 
 def upgrade_conversion_query(spark, root):

@@ -33,6 +33,7 @@ from starloom.operators.loads import (
     load_if_empty,
     read_or_empty,
     replace_by_key,
+    replay_replace_by_key,
     replace_fact_slice,
     table_exists,
     write_table_state,
@@ -122,10 +123,13 @@ def track_enrichment(chart: DataFrame, responses: DataFrame) -> DataFrame:
     """Metadata of every charted track with a usable first search hit.
 
     Tracks without an answer, with an empty answer or with an incomplete hit
-    are skipped; duplicate rows are removed.
+    are skipped; duplicate rows are removed.  Only answers to the chart's own
+    searches are parsed.
     """
-    answers = first_answers(responses).withColumn("_hit", first_hit_udf("body")).where(F.col("_hit.ok"))
-    joined = charted_tracks(chart).join(answers, on="search_key", how="inner")
+    tracks = charted_tracks(chart)
+    asked = responses.join(tracks.select("search_key").distinct(), on="search_key", how="left_semi")
+    answers = first_answers(asked.select(*responses.columns)).withColumn("_hit", first_hit_udf("body")).where(F.col("_hit.ok"))
+    joined = tracks.join(answers, on="search_key", how="inner")
     return joined.select(
         "track_name", F.col("artist").alias("artist_name"), F.col("url").alias("track_url"),
         "_hit.album_name", "_hit.album_type", "_hit.album_release_date", "_hit.popularity",
@@ -297,16 +301,16 @@ def _load_passing(spark: SparkSession, star: ChartStar, rows: DataFrame, enrichm
     day_tracks = rows.select("date", "track_name", F.col("artist").alias("artist_name"),
                              F.col("url").alias("track_url")).distinct()
     extract = day_tracks.join(enrichment, on=["track_name", "artist_name", "track_url"])
+    absent = missing_slices(extract, "date", passing[0], passing[-1]).where(F.col("date").isin(passing)).collect()
+    if absent:
+        raise DataQualityError(f"missing or empty track extract for {', '.join(str(r['date']) for r in absent)}")
     extract_path = star.path("extracts")
     write_csv(extract.select("date", *ENRICHMENT.fieldNames()), extract_path, header=False,
               partition_by=["date"], replace_partitions_only=True)
     written = read_csv_positional(spark, extract_path,
                                   T.StructType([*ENRICHMENT.fields, T.StructField("date", T.DateType())]))
-    written = written.where(F.col("date").isin(passing))
-    absent = missing_slices(written, "date", passing[0], passing[-1]).where(F.col("date").isin(passing)).collect()
-    if absent:
-        raise DataQualityError(f"missing or empty track extract for {', '.join(str(r['date']) for r in absent)}")
-
+    # As after loading day by day: a track keeps the rows of its last day.
+    written = replay_replace_by_key(written.where(F.col("date").isin(passing)), ["track_url"], "date")
     metadata = read_or_empty(spark, star.path("track_metadata"), ENRICHMENT)
     write_table_state(replace_by_key(metadata, written.select(*ENRICHMENT.fieldNames()), ["track_url"]),
                       star.path("track_metadata"), star.scratch)
@@ -351,7 +355,7 @@ def _load_passing(spark: SparkSession, star: ChartStar, rows: DataFrame, enrichm
     staged_slice = f"{star.scratch}/streams_slice_{uuid.uuid4().hex[:12]}"
     new_slice.write.mode("overwrite").parquet(staged_slice)
     (spark.read.schema(STREAMS).parquet(staged_slice)
-     .repartition("event_stamp_date").sortWithinPartitions("event_stamp_date", "region_id", "position")
+     .repartition("event_stamp_date", "region_id").sortWithinPartitions("event_stamp_date", "region_id", "position")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("event_stamp_date").parquet(fact_path))
     return passing

@@ -3,8 +3,8 @@
 A line is accepted when it is exactly one JSON object whose ``ts`` is a JSON
 integer (no fraction or exponent) or a string of ASCII digits.  Keys match the
 18 log field names ignoring case, absent keys give NULL, unknown keys are
-ignored, and a value of the wrong JSON type gives NULL, except that a numeric
-``userId`` becomes its decimal text.  Rejected lines carry ``bad_json`` (not
+ignored, and a value of the wrong JSON type or beyond the field's range gives NULL,
+except that a numeric ``userId`` becomes its decimal text.  Rejected lines carry ``bad_json`` (not
 exactly one JSON object) or ``bad_ts``.
 
 Spark's JSON reader cannot tell a string token from a number token, accepts
@@ -16,6 +16,9 @@ splits, schedules and shuffles the work.
 from __future__ import annotations
 
 import json
+import math
+from decimal import Decimal
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -45,22 +48,43 @@ def _utf8(s: str) -> str:
         return s.encode("utf-8", "replace").decode("utf-8")
 
 
+class _Number(NamedTuple):
+    """A JSON number as it is written, so that no size or precision is lost."""
+
+    text: str
+    whole: bool
+
+
+def _integer(text: str) -> int | None:
+    """The value, or None beyond 64 bits."""
+    sign, digits = ("-", text[1:]) if text.startswith("-") else ("", text)
+    digits = digits.lstrip("0") or "0"
+    value = int(sign + digits) if len(digits) <= 19 else None
+    return value if value is not None and _INT64[0] <= value <= _INT64[1] else None
+
+
+def _decimal_text(number: _Number) -> str:
+    """The number without an exponent, unless that would take more than 40 more digits."""
+    if number.whole or not set("eE") & set(number.text):
+        return number.text
+    value = Decimal(number.text)
+    return format(value, "f") if abs(value.adjusted()) <= 40 else number.text
+
+
 def _typed(name: str, value):
     kind = _KIND[name]
-    if value is None or isinstance(value, bool) and kind != "BooleanType":
-        return None
     if kind == "StringType":
-        if isinstance(value, str):
-            return _utf8(value)
-        if name == "userId" and isinstance(value, int):
-            return str(value)
+        if isinstance(value, _Number):
+            return _decimal_text(value) if name == "userId" else None
+        return _utf8(value) if isinstance(value, str) else None
+    if not isinstance(value, _Number):
         return None
-    if kind in ("IntegerType", "LongType"):
-        lo, hi = _INT32 if kind == "IntegerType" else _INT64
-        return value if isinstance(value, int) and lo <= value <= hi else None
     if kind == "DoubleType":
-        return float(value) if isinstance(value, (int, float)) else None
-    return None
+        found = float(value.text)
+        return found if math.isfinite(found) else None
+    found = _integer(value.text) if value.whole else None
+    low, high = _INT32 if kind == "IntegerType" else _INT64
+    return found if found is not None and low <= found <= high else None
 
 
 def parse_line(line):
@@ -68,7 +92,8 @@ def parse_line(line):
     if line is None:
         return "bad_json", None
     try:
-        obj = json.loads(line, parse_constant=_reject_constant)
+        obj = json.loads(line, parse_constant=_reject_constant, parse_int=lambda text: _Number(text, True),
+                         parse_float=lambda text: _Number(text, False))
     except (ValueError, RecursionError):
         return "bad_json", None
     if not isinstance(obj, dict):
@@ -79,11 +104,9 @@ def parse_line(line):
         if name is not None:
             values[name] = value
     ts = values.get("ts")
-    if isinstance(ts, bool) or not (
-            isinstance(ts, int) or (isinstance(ts, str) and ts.isascii() and ts.isdigit())):
-        return "bad_ts", None
-    values["ts"] = int(ts)
-    if not _INT64[0] <= values["ts"] <= _INT64[1]:
+    if isinstance(ts, str) and ts.isascii() and ts.isdigit():
+        values["ts"] = ts = _Number(ts, True)
+    if not (isinstance(ts, _Number) and ts.whole):
         return "bad_ts", None
     return None, {name: _typed(name, values.get(name)) for name in _FIELDS}
 

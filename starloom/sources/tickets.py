@@ -19,6 +19,7 @@ TICKET_FIELDS = ["id", "sporting_event_id", "sport_location_id", "seat_level", "
 HOLDER = 7
 # Largest UTF-8 byte length per text column (varchar limits of the target table).
 TEXT_LIMITS = {"seat_section": 15, "seat_row": 10, "seat": 10}
+NUMBER_PATTERN = r"^\s*[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*$"
 PRICE_PATTERN = r"^[+-]?[0-9]{1,6}(\.[0-9]{1,2})?$"
 FIT_CHECKS = ["(fields)", "seat_level", "seat_section", "seat_row", "seat", "ticket_price"]
 
@@ -42,7 +43,8 @@ def _field(i: int) -> Column:
 
 
 def _as_double(i: int) -> Column:
-    return _field(i).try_cast("double")
+    """The value of a plainly written number; the cast alone would also take ``12d`` or ``NaN``."""
+    return F.when(_field(i).rlike(NUMBER_PATTERN), _field(i)).try_cast("double")
 
 
 def _level_ok() -> Column:

@@ -11,8 +11,10 @@ from starloom.streaming.log_stream import (
     hourly_play_counts,
     ingest_log_files,
     maintain_play_star,
+    QUARANTINED,
+    STAGED,
     read_ingested,
     read_log_stream,
 )
 
-__all__ = ["hourly_play_counts", "ingest_log_files", "maintain_play_star", "read_ingested", "read_log_stream"]
+__all__ = ["QUARANTINED", "STAGED", "hourly_play_counts", "ingest_log_files", "maintain_play_star", "read_ingested", "read_log_stream"]

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starloom.operators.loads import read_or_empty, replace_by_key, write_table_state
 from starloom.operators.quality import check_no_nulls, enforce
@@ -16,11 +17,16 @@ from starloom.plans import play_star as ps
 from starloom.plans.jobs import SCHEDULED_KEYS
 from starloom.session import ensure_utc
 from starloom.sources.log_lines import accepted, parse_log_lines, quarantined
-from starloom.tables import LOG_LINES
+from starloom.tables import LISTEN_LOG, LOG_LINES
 
 BATCH_COL = "batch_id"
 
 
+#: Accepted and rejected lines as ``ingest_log_files`` stores them.
+STAGED = T.StructType([*LOG_LINES.fields[:2], *LISTEN_LOG.fields])
+QUARANTINED = T.StructType([*LOG_LINES.fields, T.StructField("reason", T.StringType())])
+
+
 def read_log_stream(spark: SparkSession, landing: str, files_per_trigger: int | None = None) -> DataFrame:
     """Stream of raw log lines from files landing in ``landing`` (explicit schema)."""
     reader = spark.readStream.schema(LOG_LINES)
@@ -45,9 +51,9 @@ def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True
     return query
 
 
-def read_ingested(spark: SparkSession, path: str) -> DataFrame:
-    """All rows a stream has written to ``path``, without the batch column."""
-    return spark.read.parquet(path).drop(BATCH_COL)
+def read_ingested(spark: SparkSession, path: str, schema) -> DataFrame:
+    """All rows of ``schema`` that a stream has written to ``path``; none if no batch had any."""
+    return read_or_empty(spark, path, schema).select(*schema.fieldNames())
 
 
 # ---------------------------------------------------------------- staging ingest

@@ -121,15 +121,10 @@ def test_calendar_conventions_and_keys(spark):
     assert (int(out[0].r), int(out[1].r)) == (201, -3)
 
 
-def test_distribute_and_conform(spark):
-    from starloom.operators.layout import conform_to, distribute
+def test_conform_to(spark):
+    from starloom.operators.layout import conform_to
     from pyspark.sql import types as T
 
-    df = spark.range(100).withColumn("k", F.col("id") % 3)
-    assert distribute(df, "even", partitions=4).rdd.getNumPartitions() == 4
-    assert distribute(df, "key", "k", partitions=5).rdd.getNumPartitions() == 5
-    assert distribute(df, "all", "k", max_broadcast_rows=10).rdd.getNumPartitions() == 8
-    assert distribute(df, "all", max_broadcast_rows=1000).count() == 100
     batch = spark.createDataFrame([("7", "x", "1.5"), ("", "y", "n/a")], "a string, b string, c string")
     target = T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType()),
                            T.StructField("score", T.DoubleType())])

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from starloom.plans import play_star as ps
 from starloom.session import work_dir
 from starloom.sources.log_lines import accepted, parse_log_lines
-from starloom.streaming import hourly_play_counts, ingest_log_files, maintain_play_star, read_ingested
+from starloom.streaming import QUARANTINED, STAGED, hourly_play_counts, ingest_log_files, maintain_play_star, read_ingested
 from starloom.tables import LISTEN_LOG, LOG_LINES
 from tests.conftest import data_root
 from tests.oracle import normalized, spark_rows
@@ -41,10 +41,10 @@ def test_ingest_takes_each_file_once_across_restarts(spark):
     ingest_log_files(spark, *args)
     _land(spark, f"{run}/landing", day2)
     ingest_log_files(spark, *args)
-    staged = read_ingested(spark, f"{run}/staging")
+    staged = read_ingested(spark, f"{run}/staging", STAGED)
     assert sorted((r.file[-17:-12], r.line_no) for r in staged.collect()) == [
         ("11-01", 1), ("11-01", 3), ("11-02", 1), ("11-02", 3)]
-    reasons = sorted(r.reason for r in read_ingested(spark, f"{run}/quarantine").collect())
+    reasons = sorted(r.reason for r in read_ingested(spark, f"{run}/quarantine", QUARANTINED).collect())
     assert reasons == ["bad_json", "bad_ts"]
 
     hourly_out = f"{run}/hourly"
@@ -67,7 +67,7 @@ def test_stream_results_equal_batch_results(spark):
         hourly_play_counts(spark, f"{run}/landing", f"{run}/hourly", f"{run}/cp_hourly", files_per_trigger=2)
     batch_log = accepted(parse_log_lines(lines))
     want = ps.songplays_scheduled(batch_log, catalog)
-    got = read_ingested(spark, f"{run}/star/songplays").select(*ps.FACT_COLUMNS)
+    got = spark.read.parquet(f"{run}/star/songplays").select(*ps.FACT_COLUMNS)
     assert normalized(spark_rows(got)) == normalized(spark_rows(want))
 
     plays = ps.plays(batch_log).withColumn("hour_start", F.date_trunc("hour", F.timestamp_millis("ts")))
