@@ -33,7 +33,7 @@ from starloom.tables import table_path
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 #: Words, and pairs of pieces, that a worker remembers; it starts anew when full.
-REMEMBERED_WORDS, REMEMBERED_PAIRS = 300_000, 300_000
+REMEMBERED_WORDS, REMEMBERED_PAIRS = 120_000, 120_000
 NEVER = float("-inf")
 #: Longer words are encoded each time.
 REMEMBERED_LENGTH = 40
