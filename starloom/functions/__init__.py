@@ -1,7 +1,7 @@
 """Column expressions used by the builders.
 
 All of them are native Spark expressions, so they stay inside whole-stage code
-generation; the only Python helpers are the JSON validators in ``jsonlines``.
+generation; the only Python helper is the reader of search answers in ``search``.
 """
 
 from starloom.functions.text import (

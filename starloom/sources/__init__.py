@@ -4,5 +4,4 @@
                gzip text, per-run slices, Parquet and CSV sinks
 ``log_lines``  validation and typing of raw JSON activity-log lines
 ``tickets``    typed loading of ';'-delimited ticket extracts
-``database``   JDBC publish and parallel read-back
 """
