@@ -6,9 +6,9 @@ pairs; a pair's overlap is then counted in each fragment separately and summed,
 even very long documents meet in small pieces.
 
 Texts with equal n-gram sets are one node from the start.  Every node is first
-compared with one promising partner; after that, only pairs that are not
-connected yet need a comparison, so a large group of copies costs about one
-comparison per member, and no link between different groups is missed.
+compared with two promising partners, one after the other; after that, only pairs that are not
+connected yet need a comparison, so a large group of copies costs a few
+comparisons per member, and no link between different groups is missed.
 """
 
 from __future__ import annotations
@@ -184,10 +184,10 @@ def near_duplicate_classes(docs: DataFrame, size: int = SIZE, percent: int = PER
     linked.  A NULL doc_id is never the smallest unless its whole class has none.
     """
     spark = docs.sparkSession
-    order = spark.sparkContext.broadcast(GlobalOrder(count_shingles(docs, size), size))
+    global_order = spark.sparkContext.broadcast(GlobalOrder(count_shingles(docs, size), size))
     id_type = docs.schema["doc_id"].dataType.simpleString()
     described = stored(docs.select("doc_id", "text").mapInArrow(
-        _describe(order, percent),
+        _describe(global_order, percent),
         f"doc_id {id_type}, set_key binary, n_shingles bigint, first_places array<bigint>"), "shingle-sets")
     # Numbers are short, sort well and stay the same once they are written.
     nodes = stored(described.where("set_key is not null").groupBy("set_key").agg(
@@ -195,18 +195,24 @@ def near_duplicate_classes(docs: DataFrame, size: int = SIZE, percent: int = PER
     ).withColumn("node", F.monotonically_increasing_id()), "shingle-nodes")
 
     postings = nodes.select("node", "n", F.explode("first_places").alias("place"))
-    meeting = postings.groupBy("place").agg(F.min(F.struct("node", "n")).alias("hub"), F.max("node").alias("last"))
-    shared = stored(postings.join(meeting.where("hub.node < last").select("place", "hub"), "place"), "shared-shingles")
-    hubs = (shared.where("node <> hub.node")
-            .groupBy("node", F.col("hub.node").alias("hub"), F.col("n").alias("n_a"), F.col("hub.n").alias("n_b")).count()
-            .where(_may_match(percent)).groupBy("node").agg(F.max_by("hub", F.struct("count", "hub")).alias("hub")))
-    hubs = stored(hubs, "shingle-pairs")
-    links = stored(_linked(hubs.select(F.col("node").alias("a"), F.col("hub").alias("b")),
-                           nodes, docs, order, percent), "shingle-links")
-
-    known = connected_components(links)
-    rows = shared.join(known, "node", "left").select(
-        "place", "node", "n", F.coalesce("component", "node").alias("component"))
+    meeting = postings.groupBy("place").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
+    shared = postings.join(meeting.select("place"), "place")
+    # A text that others were copied from has few n-grams of its own.
+    own = shared.groupBy("node").agg((1 - F.count("*") / F.first("n")).alias("own"))
+    shared = stored(shared.join(own, "node"), "shared-shingles")
+
+    links, rows = None, shared.withColumn("component", F.col("node"))
+    for order in ("own", F.xxhash64("node")):
+        hub = rows.groupBy("place").agg(F.min(F.struct(order, "node", "n", "component")).alias("hub"))
+        pairs = (rows.join(hub, "place").where(F.col("component") != F.col("hub.component"))
+                 .groupBy("node", F.col("hub.node").alias("hub"), F.col("n").alias("n_a"), F.col("hub.n").alias("n_b"))
+                 .count().where(_may_match(percent))
+                 .groupBy(F.col("node").alias("a")).agg(F.max_by("hub", F.struct("count", "hub")).alias("b")))
+        found = stored(_linked(stored(pairs, "shingle-pairs"), nodes, docs, global_order, percent), "shingle-links")
+        links = found if links is None else links.unionByName(found)
+        rows = shared.join(connected_components(links), "node", "left").withColumn(
+            "component", F.coalesce("component", "node"))
+
     split = rows.groupBy("place").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     rows = rows.join(split.select("place"), "place", "left_semi")
     one, two = (rows.select("place", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "n", "component")))
@@ -215,7 +221,7 @@ def near_duplicate_classes(docs: DataFrame, size: int = SIZE, percent: int = PER
                                          & (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")))
             .groupBy(F.col("node_a").alias("a"), F.col("node_b").alias("b"), "n_a", "n_b").count()
             .where(_may_match(percent)).select("a", "b"))
-    links = links.unionByName(_linked(stored(rest, "shingle-pairs"), nodes, docs, order, percent))
+    links = links.unionByName(_linked(stored(rest, "shingle-pairs"), nodes, docs, global_order, percent))
 
     classes = nodes.select("set_key", "node", "doc_id").join(connected_components(links), "node", "left")
     classes = classes.withColumn("component", F.coalesce("component", "node"))
