@@ -13,6 +13,7 @@ comparisons per member, and no link between different groups is missed.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -149,6 +150,35 @@ def _may_match(percent: int) -> Column:
     return (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")) & (F.col("count") > overlap - needed)
 
 
+def _open_pairs(rows: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of different components, a not larger than b, that can still be similar.
+
+    The first n-gram that two sets share must leave as many behind it, in both, as the
+    overlap needs.  How far into b it may stand depends on the size of a, so b is listed
+    once per class of sizes that it can meet there; in a group of copies, this keeps those
+    with many n-grams of their own from meeting all others.
+    """
+    most = 1 + 100 / percent
+    step = math.log1p((100 - percent) / 800)
+
+    def size_class(n: Column) -> Column:
+        return F.floor(F.log(n.cast("double")) / step)
+
+    one = rows.where(F.col("n") - F.col("at") >= F.floor(2 * F.col("n") / most)).select(
+        "place", size_class(F.col("n")).alias("sizes"), *(F.col(c).alias(f"{c}_a") for c in ("node", "n", "at", "component")))
+    low = F.greatest(F.lit(1), F.floor(F.col("n") * percent / 100))
+    high = F.least("n", F.ceil((F.col("n") - F.col("at")) * most) - F.col("n"))
+    two = rows.where(high >= low).select(
+        "place", F.explode(F.sequence(size_class(low), size_class(high))).alias("sizes"),
+        *(F.col(c).alias(f"{c}_b") for c in ("node", "n", "at", "component")))
+    left = F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b"))
+    return (one.join(two, ["place", "sizes"])
+            .where((F.struct("n_a", "node_a") < F.struct("n_b", "node_b")) & (F.col("component_a") != F.col("component_b"))
+                   & (100 * F.col("n_a") >= percent * F.col("n_b"))
+                   & ((100 + percent) * left >= percent * (F.col("n_a") + F.col("n_b"))))
+            .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct())
+
+
 def _linked(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, order, percent: int) -> DataFrame:
     """The pairs (a, b) that are similar enough, by overlaps counted per fragment.
 
@@ -194,11 +224,13 @@ def near_duplicate_classes(docs: DataFrame, size: int = SIZE, percent: int = PER
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("first_places").alias("first_places"),
     ).withColumn("node", F.monotonically_increasing_id()), "shingle-nodes")
 
-    postings = nodes.select("node", "n", F.explode("first_places").alias("place"))
+    postings = nodes.select("node", "n", F.posexplode("first_places").alias("at", "place"))
     meeting = postings.groupBy("place").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
     shared = postings.join(meeting.select("place"), "place")
-    # A text that others were copied from has few n-grams of its own.
-    own = shared.groupBy("node").agg((1 - F.count("*") / F.first("n")).alias("own"))
+    # A text that others were copied from has few n-grams of its own; of those, take the whole one.
+    listed = nodes.select("node", F.size("first_places").alias("listed"), (-F.col("n")).alias("short"))
+    own = shared.groupBy("node").count().join(listed, "node").select(
+        "node", F.struct(F.col("listed") - F.col("count"), "short").alias("own"))
     shared = stored(shared.join(own, "node"), "shared-shingles")
 
     links, rows = None, shared.withColumn("component", F.col("node"))
@@ -214,13 +246,7 @@ def near_duplicate_classes(docs: DataFrame, size: int = SIZE, percent: int = PER
             "component", F.coalesce("component", "node"))
 
     split = rows.groupBy("place").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    rows = rows.join(split.select("place"), "place", "left_semi")
-    one, two = (rows.select("place", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "n", "component")))
-                for side in "ab")
-    rest = (one.join(two, "place").where((F.col("node_a") < F.col("node_b")) & (F.col("component_a") != F.col("component_b"))
-                                         & (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")))
-            .groupBy(F.col("node_a").alias("a"), F.col("node_b").alias("b"), "n_a", "n_b").count()
-            .where(_may_match(percent)).select("a", "b"))
+    rest = _open_pairs(stored(rows.join(split.select("place"), "place", "left_semi"), "open-shingles"), percent)
     links = links.unionByName(_linked(stored(rest, "shingle-pairs"), nodes, docs, global_order, percent))
 
     classes = nodes.select("set_key", "node", "doc_id").join(connected_components(links), "node", "left")
