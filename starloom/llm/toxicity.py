@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom.llm.columns import set_aside
-from starloom.llm.samples import fold, labelled_sample
+from starloom.llm.samples import fold, labelled_rows
 from starloom.llm.words import ALNUM, SpanHash, TextBlock, byte_class, mix, runs, text_blocks
 from starloom.tables import table_path
 
@@ -122,10 +122,25 @@ def train(texts: pa.Array, labels: np.ndarray, steps: int = 60, rate: float = 1.
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic") -> np.ndarray:
-    """Learn sentence weights from the labelled ones among ``docs``."""
-    sample = labelled_sample(docs, labels, label, SAMPLE_PER_LABEL, SAMPLE_CHARS)
-    texts = sample["text"].combine_chunks() if len(sample) else pa.array([], pa.string())
-    return train(texts, sample["label"].to_numpy().astype(np.float64))
+    """Learn sentence weights from the labelled ones among ``docs``.
+
+    One task trains on the bounded sample; only weights other than 0 reach the driver.
+    """
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = [batch for batch in batches if batch.num_rows]
+        if found:
+            sample = pa.Table.from_batches(found).sort_by("doc_id").combine_chunks()
+            fitted = train(sample["text"].combine_chunks(), sample["label"].to_numpy().astype(np.float64))
+            known = np.flatnonzero(fitted)
+            yield pa.RecordBatch.from_arrays([pa.array(known, pa.int64()), pa.array(fitted[known], pa.float32())],
+                                             names=["cell", "weight"])
+
+    sample = labelled_rows(docs, labels, label, SAMPLE_PER_LABEL, SAMPLE_CHARS)
+    found = sample.repartition(1).mapInArrow(fit, "cell long, weight float").toArrow()
+    weights = np.zeros(1 << BITS, dtype=np.float32)
+    weights[found["cell"].to_numpy()] = found["weight"].to_numpy()
+    return weights
 
 
 def score_toxicity(docs: DataFrame, weights: np.ndarray, sentence_score: float = 0.5) -> DataFrame:
