@@ -5,6 +5,8 @@ sentence gets its own probability from a logistic model over hashed words and
 word beginnings; a document is toxic when at least one sentence is, so its
 probability is the noisy-or ``1 - prod(1 - p)``.  Training passes the document's
 error back through that formula, which teaches the model which sentences to blame.
+Scores leave out sentences that hardly look offensive: however long a text is, its
+harmless sentences never add up to a toxic document.
 """
 
 from __future__ import annotations
@@ -30,6 +32,8 @@ BEGINNINGS = (4, 5, 6)
 SAMPLE_PER_LABEL, SAMPLE_CHARS = 1500, 20_000
 #: Log-odds that a sentence without any known word offends.
 PRIOR = -10.0
+#: Sentences less likely than this to offend do not count towards a document's score.
+SUSPECT = 0.3
 #: Documents at or above this probability count as toxic.
 TOXIC = 0.7
 SENTENCE_ENDS = byte_class((0x0A, 0x0A), (0x0D, 0x0D), (0x21, 0x21), (0x2E, 0x2E), (0x3F, 0x3F))
@@ -84,6 +88,18 @@ def noisy_or(logits: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return -np.expm1(quiet[bounds[:-1]] - quiet[bounds[1:]])
 
 
+def document_scores(logits: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Probability per document that it is toxic, whatever its length; 0 without sentences.
+
+    Where no sentence is more likely than not to offend, the likeliest one alone
+    counts; otherwise the noisy-or of all that reach ``SUSPECT``.
+    """
+    worst = np.full(len(bounds) - 1, -np.inf)
+    np.maximum.at(worst, np.repeat(np.arange(len(worst)), np.diff(bounds)), logits)
+    suspect = np.where(logits >= np.log(SUSPECT / (1 - SUSPECT)), logits, -np.inf)
+    return np.where(worst >= 0, noisy_or(suspect, bounds), np.exp(-np.logaddexp(0, -worst)))
+
+
 def train(texts: pa.Array, labels: np.ndarray, steps: int = 60, rate: float = 1.5,
           sparsity: float = 3e-4, support: int = 10) -> np.ndarray:
     """Sentence weights fitted to document labels by adaptive gradient steps.
@@ -169,7 +185,7 @@ def score_toxicity(docs: DataFrame, weights: np.ndarray, sentence_score: float =
                                   "text": block.text(found.starts[j], found.ends[j]),
                                   "score": float(1 / (1 + np.exp(-logits[j])))})
             yield pa.RecordBatch.from_arrays(
-                [*block.rows.columns, pa.array(noisy_or(logits, found.bounds), pa.float64()),
+                [*block.rows.columns, pa.array(document_scores(logits, found.bounds), pa.float64()),
                  pa.array(blamed, _OFFENDING)], names=[*block.rows.schema.names, "score", "offending"])
 
     schema = T.StructType([*rest.schema.fields, T.StructField("score", T.DoubleType()), T.StructField(

@@ -107,6 +107,16 @@ def test_toxicity_finds_the_offending_sentence(spark):
     assert [s.text for s in rows[0].offending] == ["You are a blargh person"]
     assert rows[2].score == 0 and all(0 <= r.score <= 1 for r in rows)
     assert toxicity.fit_toxicity(docs, labels.limit(0)).max() == 0
+    lines = "\n".join(f"{n}.5 zoe" for n in range(50_000))
+    long = toxicity.score_toxicity(frame(spark, [lines, f"{lines}\nYou are a blargh person."]), weights).collect()
+    assert long[0].score < 0.1 and long[1].score > 0.7
+
+
+def test_many_mild_sentences_do_not_make_a_document_toxic():
+    import numpy as np
+    mild, bounds = np.full(100_000, -0.5), np.array([0, 0, 100_000])
+    assert toxicity.document_scores(mild, bounds).tolist() == [0, pytest.approx(1 / (1 + np.exp(0.5)))]
+    assert toxicity.document_scores(np.array([0.2, -0.2, -9]), np.array([0, 3]))[0] > toxicity.TOXIC
 
 
 def test_quality_learns_structure(spark):
