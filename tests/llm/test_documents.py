@@ -2,6 +2,7 @@
 
 import random
 import re
+import textwrap
 
 import pytest
 
@@ -179,6 +180,21 @@ def test_licenses_by_dice_of_word_pairs(spark):
         assert {x.line: (x.license, round(x.score, 9)) for x in row.licenses if x.line} == want
 
 
+@pytest.mark.parametrize("name", ["Apache-2.0 header", "MIT text", "ISC text", "GPL-2.0 header", "BSD text", "MPL-2.0"])
+def test_licenses_wrapped_inside_a_document(spark, name):
+    wrapped = "\n".join(f" * {line}" for line in textwrap.wrap(licenses.TEMPLATES[name], 50))
+    other = " ".join(f"Word {n}." for n in range(200))
+    row = licenses.find_licenses(frame(spark, [f"{other}\n\n{wrapped}\n{other}"])).first()
+    assert [(x.license, x.line, x.score) for x in row.licenses] == [(name, 2, 1.0)]
+
+
+def test_licenses_among_other_words(spark):
+    texts = ["Licensed under the MIT License.", "The tool by Ann is licensed under the MIT License, and the manual that comes "
+             "with it is licensed under CC BY-SA 4.0 as of today.", "They met under the bridge of the general public."]
+    rows = licenses.find_licenses(frame(spark, texts)).collect()[:3]
+    assert [[x.license for x in r.licenses] for r in rows] == [["MIT short"], ["MIT short", "CC-BY-SA-4.0"], []]
+
+
 def test_url_lists_apply_as_of_the_fetch_time(spark):
     changes = spark.createDataFrame([
         ("spam", "bad.com", "2024-01-10", True), ("spam", "bad.com", "2024-03-05", False), ("spam", "bad.com", "2024-05-01", True),
