@@ -1,9 +1,10 @@
 """Find benchmark passages in training documents with suffix arrays.
 
 Documents are taken in shards of a few megabytes.  Each shard's word suffixes are
-sorted, and every suffix of the benchmark items is looked up by binary search,
-one word deeper at a time: the range after ``window`` words holds all verbatim
-copies of that window, the last range that is not empty the longest match.
+sorted, and every window of the benchmark items is looked up by binary search,
+one word deeper at a time: the last range holds all verbatim copies of that window.
+Each copy is then looked up among the sorted suffixes of the items, whose nearest
+neighbours show how far the match goes on.
 Nothing is shuffled; a benchmark too large for one broadcast is taken in parts.
 """
 
@@ -20,7 +21,7 @@ from pyspark.sql import types as T
 
 from starloom.llm.columns import set_aside
 from starloom.llm.storage import stored
-from starloom.llm.words import ALNUM, SpanHash, runs, text_blocks
+from starloom.llm.words import ALNUM, SpanHash, mix, runs, text_blocks
 from starloom.tables import table_path
 
 WINDOW = 13
@@ -34,11 +35,12 @@ class Items(NamedTuple):
     """Benchmark words as ranks in ``vocabulary``, with a 0 after each item.
 
     Window ``u`` starts at ``starts[u]`` and has ``sizes[u]`` words; the items that
-    hold it are ``holders[cuts[u]:cuts[u + 1]]``.
+    hold it are ``holders[cuts[u]:cuts[u + 1]]``.  ``order`` sorts the suffixes of ``ranks``.
     """
 
     vocabulary: np.ndarray
     ranks: np.ndarray
+    order: np.ndarray
     starts: np.ndarray
     sizes: np.ndarray
     cuts: np.ndarray
@@ -71,8 +73,8 @@ def read_items(items: pa.Table, window: int) -> Items:
     content = spaced[begin[:, None] + np.arange(window)] * (np.arange(window) < size[:, None])
     _, first, which = np.unique(content, axis=0, return_index=True, return_inverse=True)
     pairs = np.unique(np.stack([which.ravel(), item], axis=1), axis=0)
-    return Items(vocabulary, spaced, begin[first], size[first], np.searchsorted(pairs[:, 0], np.arange(len(first) + 1)),
-                 pairs[:, 1], items["item_id"].to_pylist())
+    return Items(vocabulary, spaced, suffix_array(spaced, int(counts.max(initial=0)) + 1), begin[first], size[first],
+                 np.searchsorted(pairs[:, 0], np.arange(len(first) + 1)), pairs[:, 1], items["item_id"].to_pylist())
 
 
 def suffix_array(ranks: np.ndarray, depth: int) -> np.ndarray:
@@ -113,39 +115,70 @@ def _bound(column: np.ndarray, order: np.ndarray, low: np.ndarray, high: np.ndar
 
 
 class Found(NamedTuple):
-    """Windows found in a shard, their ranges in its suffix array and their longest matches."""
+    """Windows found in a shard and their ranges in its suffix array."""
 
     window: np.ndarray
     low: np.ndarray
     high: np.ndarray
-    longest: np.ndarray
 
 
 def search(ranks: np.ndarray, order: np.ndarray, items: Items) -> Found:
-    """Look up all windows at once, a word deeper each time, and go on while any copy agrees."""
+    """Look up all windows at once, a word deeper each time."""
     n = len(ranks)
-    padded = np.concatenate([ranks, np.zeros(len(items.ranks) + 1, dtype=np.int64)])
+    padded = np.concatenate([ranks, np.zeros(int(items.sizes.max(initial=0)) + 1, dtype=np.int64)])
     alive = np.arange(len(items.starts))
     low, high = np.zeros(len(alive), np.int64), np.full(len(alive), n)
     found_low, found_high = np.zeros(len(alive), np.int64), np.zeros(len(alive), np.int64)
-    longest, depth = np.zeros(len(alive), np.int64), 0
+    depth = 0
     while len(alive):
-        wanted = items.ranks[np.minimum(items.starts[alive] + depth, len(items.ranks) - 1)]
+        wanted = items.ranks[items.starts[alive] + depth]
         column = padded[depth:depth + n]
         low, high = _bound(column, order, low, high, wanted), _bound(column, order, low, high, wanted + 1)
         go = (low < high) & (wanted > 0)
         alive, low, high, depth = alive[go], low[go], high[go], depth + 1
-        longest[alive] = depth
         exact = items.sizes[alive] == depth
         found_low[alive[exact]], found_high[alive[exact]] = low[exact], high[exact]
+        alive, low, high = alive[~exact], low[~exact], high[~exact]
     window = np.flatnonzero(found_low < found_high)
-    return Found(window, found_low[window], found_high[window], longest[window])
+    return Found(window, found_low[window], found_high[window])
+
+
+class Extender:
+    """Finds how many words from any place of a shard on stand verbatim in some item."""
+
+    def __init__(self, items: Items):
+        self.items = items
+        self.other = len(items.vocabulary) + 1
+        self.values = mix(np.arange(1, self.other + 2, dtype=np.uint64))
+        self.hashed = SpanHash(items.ranks, self.values)
+
+    def __call__(self, ranks: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Longest match from each place ``at``; words that no item has, and gaps, end it."""
+        theirs, order = self.items.ranks, self.items.order
+        longest = np.zeros(len(at), dtype=np.int64)
+        if not len(at):
+            return longest
+        own = np.append(np.where(ranks > 0, ranks, self.other), self.other)
+        hashed = SpanHash(own, self.values)
+        low, high = np.zeros(len(at), np.int64), np.full(len(at), len(order))
+        while len(open_ := np.flatnonzero(low < high)):
+            middle = (low[open_] + high[open_]) >> 1
+            mine, item = at[open_], order[middle]
+            same, most = np.zeros(len(open_), np.int64), np.minimum(len(own) - mine, len(theirs) - item) - 1
+            while (same < most).any():
+                half = (same + most + 1) >> 1
+                equal = hashed(mine, mine + half) == self.hashed(item, item + half)
+                same, most = np.where(equal, half, same), np.where(equal, most, half - 1)
+            longest[open_] = np.maximum(longest[open_], same)
+            below = theirs[item + same] < own[mine + same]
+            low[open_[below]], high[open_[~below]] = middle[below] + 1, middle[~below]
+        return longest
 
 
 def _scan(items: Items, window: int):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = items.value
-        deepest = int(np.diff(np.flatnonzero(np.concatenate([[0], held.ranks]) == 0)).max(initial=1))
+        extend = Extender(held)
         for block in text_blocks(batches, block_bytes=SHARD_BYTES):
             docs = block.rows.num_rows
             words = runs(block.data, block.offsets, ALNUM)
@@ -153,17 +186,19 @@ def _scan(items: Items, window: int):
             place = np.searchsorted(held.vocabulary, hashes)
             known = held.vocabulary[np.minimum(place, len(held.vocabulary) - 1)] == hashes
             ranks, starts = _with_gaps(np.where(known, place + 1, 0), words.bounds, 1)
-            order = suffix_array(ranks, max(window, deepest))
+            order = suffix_array(ranks, window)
             found = search(ranks, order, held)
             copies = found.high - found.low
             which = np.repeat(np.arange(len(copies)), copies)
             at = order[np.repeat(found.low - np.cumsum(copies) + copies, copies) + np.arange(copies.sum())]
-            edge = np.bincount(at, minlength=len(ranks) + 1) - np.bincount(
-                at + held.sizes[found.window][which], minlength=len(ranks) + 1)
+            sizes = held.sizes[found.window][which]
+            edge = np.bincount(at, minlength=len(ranks) + 1) - np.bincount(at + sizes, minlength=len(ranks) + 1)
             hit = np.concatenate([[0], np.cumsum(edge) > 0, [0]]).astype(np.int8)
             doc = np.searchsorted(starts, at, "right") - 1
             longest = np.zeros(docs, dtype=np.int64)
-            np.maximum.at(longest, np.searchsorted(starts, order[found.low], "right") - 1, found.longest)
+            np.maximum.at(longest, doc, sizes)
+            full = np.unique(at[sizes == window])
+            np.maximum.at(longest, np.searchsorted(starts, full, "right") - 1, extend(ranks, full))
             passages, named = [[] for _ in range(docs)], [set() for _ in range(docs)]
             begins, ends = np.flatnonzero(np.diff(hit) == 1), np.flatnonzero(np.diff(hit) == -1)
             for i, a, b in zip(np.searchsorted(starts, begins, "right") - 1, begins, ends, strict=True):
@@ -205,9 +240,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     New columns, replacing any of these names: ``n_words``; ``passages``, the word
     positions covered by verbatim copies of ``window`` consecutive item words (all
     words of a shorter item); ``items``, the ids of items with such a copy;
-    ``longest_match``, the most words that a longest match in this document has.  Of
-    equally long copies within a shard only the first counts for the last.  Items
-    without words and NULL texts match nothing; NULL item ids are not listed.
+    ``longest_match``, the words of the longest verbatim match that holds such a copy.
+    Items without words and NULL texts match nothing; NULL item ids are not listed.
     """
     spark = docs.sparkSession
     item_type = benchmark.schema["item_id"].dataType

@@ -99,12 +99,12 @@ def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text",
 
 
 class SpanHash:
-    """Hashes of any spans of one run of bytes."""
+    """Hashes of any spans of one run of bytes, or of other small numbers with ``values`` for each."""
 
-    def __init__(self, data: np.ndarray):
+    def __init__(self, data: np.ndarray, values: np.ndarray = _VALUES):
         up, self._down = _Powers.upto(len(data) + 1)
         self._sums = np.zeros(len(data) + 1, dtype=np.uint64)
-        np.cumsum(_VALUES[data] * up[:len(data)], out=self._sums[1:])
+        np.cumsum(values[data] * up[:len(data)], out=self._sums[1:])
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix((self._sums[ends] - self._sums[starts]) * self._down[starts])

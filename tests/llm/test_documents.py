@@ -85,9 +85,10 @@ def test_contamination_matches_plain_search(spark, monkeypatch, part_bytes):
     texts = [*ODD_TEXTS[:9], "x a b c d e f g y", "A, b; c d", "z", "a a a a a", *mixed_texts(["a ", "b ", "c ", "d ", "e "], 40)]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     for row in decontamination.find_contamination(frame(spark, texts), benchmark, window=4).collect():
-        n, hit, found, _ = plain_hits(row.text, items, 4)
+        n, hit, found, longest = plain_hits(row.text, items, 4)
         assert (row.n_words, sum(p.end - p.start for p in row.passages)) == (n, hit)
         assert set(row["items"]) == found - {None}
+        assert row.longest_match == longest
 
 
 def test_contamination_reports_the_longest_match(spark):
