@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.llm.columns import set_aside
 from starloom.llm.components import connected_components
 from starloom.llm.storage import stored
 from starloom.llm.words import NON_SPACE, SpanHash, TextBlock, mix, runs, shingle_hashes, text_blocks
@@ -258,9 +259,18 @@ def near_duplicate_classes(docs: DataFrame, size: int = SIZE, percent: int = PER
 
 
 def drop_near_duplicates(docs: DataFrame, size: int = SIZE, percent: int = PERCENT) -> DataFrame:
-    """Keep of each class the document with the smallest id; rows that share an id stay or go together."""
-    extra = near_duplicate_classes(docs, size, percent).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
+    """Keep exactly one row of each class: one with the smallest id, or with none if the whole class has none.
+
+    Rows get stored numbers of their own, so ids may repeat or be NULL.  Rows with a
+    NULL or blank text all stay.
+    """
+    packed, restore = set_aside(docs)
+    rows = stored(packed.withColumn("_number", F.monotonically_increasing_id()), "numbered-documents")
+    own = F.struct(F.col("_rest.doc_id").isNull().alias("missing"), F.col("_rest.doc_id").alias("id"),
+                   F.col("_number").alias("number"))
+    extra = near_duplicate_classes(rows.select(own.alias("doc_id"), "text"), size, percent).where(
+        "doc_id.number <> component_id.number").select(F.col("doc_id.number").alias("_number"))
+    return restore(rows.join(extra, "_number", "left_anti"))
 
 
 def jaccard_query(spark: SparkSession, root: str) -> DataFrame:

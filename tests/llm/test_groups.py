@@ -65,6 +65,16 @@ def test_one_document_of_each_class_stays(spark):
     assert {r.node for r in kept.collect()} == {2, 3, 4}
 
 
+def test_removal_goes_by_row_where_ids_repeat_or_are_missing(spark):
+    text, other = (" ".join(f"{c}{k}" for k in range(50)) for c in "vw")
+    rows = [(1, text, 1), (1, text, 2), (7, text + " end", 3), (7, "a different text", 4), (None, other, 5), (None, other, 6),
+            (None, other + " end", 7), (None, None, 8), (None, None, 9)]
+    kept = [r.node for r in jaccard_join.drop_near_duplicates(
+        spark.createDataFrame(rows, "doc_id long, text string, node int")).collect()]
+    assert len(kept) == 5 and {4, 8, 9} < set(kept)
+    assert len({1, 2} & set(kept)) == len({5, 6, 7} & set(kept)) == 1
+
+
 def test_grid_join_matches_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(grid_join, "SEQUENCE", 16)
     monkeypatch.setattr(grid_join, "PART", 4)
