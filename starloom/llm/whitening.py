@@ -183,10 +183,15 @@ def whiten(vectors: DataFrame, column: str = "embedding", components: int = COMP
     """Add the whitened coordinates of every vector to its row.
 
     The components are fitted on each distinct vector once, so copies have no weight.  Adds
-    ``whitened``, an array with one coordinate for each component, ``explained``, the components' shares
-    of the whole variance, ``n``, the number of distinct vectors, ``deviation``, the exact squared distance of ``n`` times the
-    vector from the sum of all, and ``identity_error``: how far the covariance of the whitened
-    vectors, measured over all of them, is from the identity.  Columns of these names are replaced.
+
+    * ``n``, the number of distinct vectors,
+    * ``deviation``, the exact squared distance of ``n`` times the vector from the sum of all,
+    * ``whitened``, an array with one coordinate for each component,
+    * ``explained``, each component's share of the whole variance,
+    * ``identity_error``, how far the covariance of the whitened vectors, measured over all
+      distinct ones, is from the identity.
+
+    Columns of these names are replaced.
 
     Rows whose vector is NULL, empty or holds NULLs or entries that are not finite are left out.
     Vectors of different lengths are whitened apart from each other.  If all vectors are equal there are
@@ -200,8 +205,11 @@ def whiten(vectors: DataFrame, column: str = "embedding", components: int = COMP
         found = models[length].project(block)
         return (found.T @ found).ravel()
 
-    errors = {length: float(np.abs(total.reshape(len(models[length].values), -1) / count - np.eye(len(models[length].values))).max(initial=0))
-              for length, (count, total) in _summed(distinct, products, np.float64).items()}
+    # Projected vectors are centred already, so their products are their covariance.
+    errors = {}
+    for length, (count, total) in _summed(distinct, products, np.float64).items():
+        size = len(models[length].values)
+        errors[length] = float(np.abs(total.reshape(size, size) / count - np.eye(size)).max(initial=0))
     shared = vectors.sparkSession.sparkContext.broadcast((models, errors))
     found = T.StructType.fromDDL(_FOUND)
 
