@@ -140,64 +140,65 @@ def _cut(order, wanted):
 _PLACES = pa.list_(pa.int64())
 
 
-def _may_match(percent: int) -> Column:
-    """Whether sets a and b can be similar, given the ``count`` of first n-grams that they share.
+def _may_match(count: Column, percent: int) -> Column:
+    """Whether sets a and b can be similar if they share up to ``count`` of their first n-grams.
 
     Beyond the first n-grams of the set whose list ends earlier, that set has one
     n-gram less than it needs at least; so the lists must already share the rest.
     """
     needed = F.ceil(F.greatest("n_a", "n_b") * percent / 100)
     overlap = F.ceil((F.col("n_a") + F.col("n_b")) * percent / (100 + percent))
-    return (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")) & (F.col("count") > overlap - needed)
+    return (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")) & (count > overlap - needed)
 
 
 def _open_pairs(rows: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of different components, a not larger than b, that can still be similar.
 
-    The first n-gram that two sets share must leave as many behind it, in both, as the
-    overlap needs.  How far into b it may stand depends on the size of a, so b is listed
-    once per class of sizes that it can meet there; in a group of copies, this keeps those
-    with many n-grams of their own from meeting all others.
+    Similar sets must share a number of their first n-grams, which depends on both sizes.  So at the first
+    one that they share, counted from the one in the fewest sets, each list must still hold as many.  In
+    passages that many texts quote, this leaves few pairs.  How far into b that n-gram may
+    stand depends on the size of a, so b is listed once per class of sizes that it can meet there.
     """
     most = 1 + 100 / percent
-    step = math.log1p((100 - percent) / 800)
+    step = math.log1p((100 - percent) / 300)
 
     def size_class(n: Column) -> Column:
         return F.floor(F.log(n.cast("double")) / step)
 
-    one = rows.where(F.col("n") - F.col("at") >= F.floor(2 * F.col("n") / most)).select(
-        "place", size_class(F.col("n")).alias("sizes"), *(F.col(c).alias(f"{c}_a") for c in ("node", "n", "at", "component")))
+    one = rows.select("place", size_class(F.col("n")).alias("sizes"),
+                      *(F.col(c).alias(f"{c}_a") for c in ("node", "n", "left", "component")))
     low = F.greatest(F.lit(1), F.floor(F.col("n") * percent / 100))
-    high = F.least("n", F.ceil((F.col("n") - F.col("at")) * most) - F.col("n"))
+    high = F.least("n", F.ceil((F.ceil(F.col("n") * percent / 100) + F.col("left")) * most) - F.col("n"))
     two = rows.where(high >= low).select(
         "place", F.explode(F.sequence(size_class(low), size_class(high))).alias("sizes"),
-        *(F.col(c).alias(f"{c}_b") for c in ("node", "n", "at", "component")))
-    left = F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b"))
+        *(F.col(c).alias(f"{c}_b") for c in ("node", "n", "left", "component")))
     return (one.join(two, ["place", "sizes"])
             .where((F.struct("n_a", "node_a") < F.struct("n_b", "node_b")) & (F.col("component_a") != F.col("component_b"))
-                   & (100 * F.col("n_a") >= percent * F.col("n_b"))
-                   & ((100 + percent) * left >= percent * (F.col("n_a") + F.col("n_b"))))
+                   & _may_match(F.least("left_a", "left_b"), percent))
             .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct())
 
 
 def _linked(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, order, percent: int) -> DataFrame:
     """The pairs (a, b) that are similar enough, by overlaps counted per fragment.
 
-    Texts are not shuffled: a table of counters tells each task which documents to cut.
+    A table of counters tells each task which documents to cut.  Their fragments are shuffled once and
+    joined to both sides of the pairs by the same key.
     """
     cell = F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - COUNTER_BITS).alias("cell")
-    wanted = nodes.select("set_key", "doc_id", "node", "n").join(
-        pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node")
+    wanted = nodes.select("doc_id", "node").join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node")
     cells = count_cells(wanted.select(cell), lambda batches: (b.column("cell").to_numpy() for b in batches))
     parts = docs.select(cell, "text").mapInArrow(_cut(order, docs.sparkSession.sparkContext.broadcast(cells > 0)),
                                                  "set_key binary, fragment int, places array<bigint>")
-    parts = stored(parts.join(wanted, "set_key").select("node", "n", "fragment", "places"), "shingle-fragments")
-    left = parts.select(F.col("node").alias("a"), F.col("n").alias("n_a"), "fragment", F.col("places").alias("p_a"))
-    right = parts.select(F.col("node").alias("b"), F.col("n").alias("n_b"), "fragment", F.col("places").alias("p_b"))
-    overlaps = (pairs.select("a", "b").join(left, "a").join(right, ["b", "fragment"])
-                .select("a", "b", "n_a", "n_b", "fragment", F.size(F.array_intersect("p_a", "p_b")).alias("part")))
+    for side in "ab":
+        pairs = pairs.join(nodes.select(F.col("node").alias(side), F.col("set_key").alias(f"key_{side}"), F.col("n").alias(f"n_{side}")), side)
+    pairs = pairs.select("*", F.explode(F.sequence(F.lit(0), F.lit(FRAGMENTS - 1))).alias("k"))
+    one, two = parts.alias("one"), parts.alias("two")
+    overlaps = (pairs.join(one, (F.col("key_a") == F.col("one.set_key")) & (F.col("k") == F.col("one.fragment")))
+                .select(*pairs.columns, F.col("one.places").alias("places_a"))
+                .join(two, (F.col("key_b") == F.col("two.set_key")) & (F.col("k") == F.col("two.fragment")))
+                .select("a", "b", "n_a", "n_b", "k", F.size(F.array_intersect("places_a", "two.places")).alias("part")))
     # Repeated rows of a document repeat its fragments; each counts once.
-    once = overlaps.groupBy("a", "b", "n_a", "n_b", "fragment").agg(F.max("part").alias("part"))
+    once = overlaps.groupBy("a", "b", "n_a", "n_b", "k").agg(F.max("part").alias("part"))
     total = once.groupBy("a", "b", "n_a", "n_b").agg(F.sum("part").alias("shared"))
     return total.where(100 * F.col("shared") >= percent * (F.col("n_a") + F.col("n_b") - F.col("shared"))).select("a", "b")
 
@@ -225,21 +226,21 @@ def near_duplicate_classes(docs: DataFrame, size: int = SIZE, percent: int = PER
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("first_places").alias("first_places"),
     ).withColumn("node", F.monotonically_increasing_id()), "shingle-nodes")
 
-    postings = nodes.select("node", "n", F.posexplode("first_places").alias("at", "place"))
-    meeting = postings.groupBy("place").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    shared = postings.join(meeting.select("place"), "place")
+    postings = nodes.select("node", "n", F.explode("first_places").alias("place"))
+    meeting = postings.groupBy("place").agg(F.count("*").alias("sets")).where("sets > 1")
+    shared = postings.join(meeting, "place")
     # A text that others were copied from has few n-grams of its own; of those, take the whole one.
-    listed = nodes.select("node", F.size("first_places").alias("listed"), (-F.col("n")).alias("short"))
-    own = shared.groupBy("node").count().join(listed, "node").select(
-        "node", F.struct(F.col("listed") - F.col("count"), "short").alias("own"))
-    shared = stored(shared.join(own, "node"), "shared-shingles")
+    # ``left`` counts a set's first n-grams from this one on, those in few sets first.
+    shared = stored(shared.selectExpr("node", "n", "place", f"""struct(
+        n - ceil(n * {percent} / 100) + 1 - count(*) over (partition by node) as alone, -n as short) as own""",
+        "row_number() over (partition by node order by sets desc, place) as left"), "shared-shingles")
 
     links, rows = None, shared.withColumn("component", F.col("node"))
     for order in ("own", F.xxhash64("node")):
         hub = rows.groupBy("place").agg(F.min(F.struct(order, "node", "n", "component")).alias("hub"))
         pairs = (rows.join(hub, "place").where(F.col("component") != F.col("hub.component"))
                  .groupBy("node", F.col("hub.node").alias("hub"), F.col("n").alias("n_a"), F.col("hub.n").alias("n_b"))
-                 .count().where(_may_match(percent))
+                 .count().where(_may_match(F.col("count"), percent))
                  .groupBy(F.col("node").alias("a")).agg(F.max_by("hub", F.struct("count", "hub")).alias("b")))
         found = stored(_linked(stored(pairs, "shingle-pairs"), nodes, docs, global_order, percent), "shingle-links")
         links = found if links is None else links.unionByName(found)
