@@ -220,13 +220,14 @@ def near_duplicate_classes(docs: DataFrame, size: int = SIZE, percent: int = PER
     id_type = docs.schema["doc_id"].dataType.simpleString()
     described = stored(docs.select("doc_id", "text").mapInArrow(
         _describe(global_order, percent),
-        f"doc_id {id_type}, set_key binary, n_shingles bigint, first_places array<bigint>"), "shingle-sets")
-    # Numbers are short, sort well and stay the same once they are written.
+        f"doc_id {id_type}, set_key binary, n_shingles bigint, first_places array<bigint>",
+    ).withColumn("row", F.monotonically_increasing_id()), "shingle-sets")
+    # A set is known by the number of one of its rows: numbers are short, and stay the same once they are written.
     nodes = stored(described.where("set_key is not null").groupBy("set_key").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("first_places").alias("first_places"),
-    ).withColumn("node", F.monotonically_increasing_id()), "shingle-nodes")
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.min("row").alias("node")), "shingle-nodes")
 
-    postings = nodes.select("node", "n", F.explode("first_places").alias("place"))
+    postings = described.join(nodes.select(F.col("node").alias("row")), "row", "left_semi").select(
+        F.col("row").alias("node"), F.col("n_shingles").alias("n"), F.explode("first_places").alias("place"))
     meeting = postings.groupBy("place").agg(F.count("*").alias("sets")).where("sets > 1")
     shared = postings.join(meeting, "place")
     # A text that others were copied from has few n-grams of its own; of those, take the whole one.
