@@ -81,7 +81,10 @@ class TextBlock(NamedTuple):
 
 def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text",
                 block_bytes: int = BLOCK_BYTES) -> Iterator[TextBlock]:
-    """Cut batches into blocks of about ``block_bytes`` of text; a NULL text is empty."""
+    """Cut batches into blocks of about ``block_bytes`` of text; a NULL text is empty.
+
+    Python workers outlive their tasks, so what Arrow has freed goes back to the system at the end.
+    """
     for batch in batches:
         texts = pc.fill_null(batch.column(column), "").cast(pa.large_string())
         if not len(texts):
@@ -96,6 +99,7 @@ def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text",
             yield TextBlock(batch.slice(start, end - start), data[offsets[start]:offsets[end]],
                             offsets[start:end + 1] - offsets[start])
             start = end
+    pa.default_memory_pool().release_unused()
 
 
 class SpanHash:
