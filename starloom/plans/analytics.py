@@ -516,9 +516,9 @@ def upgrade_conversion(log: DataFrame, days: int = 7) -> DataFrame:
         F.count(F.lit(1)).alias("free_users"),
         F.count_if(F.coalesce(F.col("_converted"), F.lit(False))).alias("converted"),
         F.max("_first").alias("_last_start"))
-    end = F.broadcast(log.agg((F.max("ts") - F.lit(days * DAY_MS)).alias("_complete")))  # one row
-    return out.join(end).select("week_start", "free_users", "converted", F.when(
-        F.col("_last_start") <= F.col("_complete"), F.col("converted") / F.col("free_users")).alias("conversion"))
+    complete = log.agg(F.max("ts") - F.lit(days * DAY_MS)).scalar()
+    return out.select("week_start", "free_users", "converted", F.when(
+        F.col("_last_start") <= complete, F.col("converted") / F.col("free_users")).alias("conversion"))
 
 
 def upgrade_conversion_query(spark, root):
