@@ -18,8 +18,8 @@ CSV_NULL = "\\N"
 
 
 def read_json_tree(spark: SparkSession, root: str, schema: T.StructType | None = None) -> DataFrame:
-    """Every ``*.json`` file under a directory tree (one object per file or line)."""
-    reader = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json")
+    """Every JSON file under a directory tree, plain or gzip (one object per file or line)."""
+    reader = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json*")
     if schema is not None:
         reader = reader.schema(schema)
     return reader.json(root)
