@@ -56,6 +56,8 @@ KINDS = (
          lambda m: _mod_97(m) == 1, 0.7, "iban|account|bank|transfer"),
 )
 BASE_KINDS = ("email", "ip", "card", "phone")
+#: Matches whose spans are collected together.
+CHUNK = 256
 _SPANS = "array<struct<kind:string,start:int,end:int,score:double>>"
 
 
@@ -66,7 +68,7 @@ def _pieces(text: str, kind: Kind) -> Column:
 
 
 def _located(text: str, kind: Kind) -> Column:
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPANS}>").alias("spans"))
 
     def step(state: Column, piece: Column) -> Column:
         begin = state["at"] + F.length(piece["before"])
@@ -78,7 +80,15 @@ def _located(text: str, kind: Kind) -> Column:
         return F.struct(end.alias("at"), F.when(keep, F.concat(state["spans"], F.array(span).cast(_SPANS)))
                         .otherwise(state["spans"]).alias("spans"))
 
-    found = F.aggregate(_pieces(text, kind), start, step, lambda state: state["spans"])
+    def chunk(state: Column, pieces: Column) -> Column:
+        done = F.aggregate(pieces, F.struct(state["at"].alias("at"), F.array().cast(_SPANS).alias("spans")), step)
+        return F.struct(done["at"].alias("at"), F.concat(state["spans"], F.array(done["spans"])).alias("spans"))
+
+    # Adding a span copies its list, so spans are collected in short lists first.  The outer
+    # array of one element only binds the pieces, which are then cut up without being found again.
+    chunks = F.flatten(F.transform(F.array(_pieces(text, kind)), lambda pieces: F.transform(
+        F.sequence(F.lit(0), F.floor((F.size(pieces) - 1) / CHUNK).cast("int")), lambda k: F.slice(pieces, k * CHUNK + 1, CHUNK))))
+    found = F.aggregate(chunks, start, chunk, lambda state: F.flatten(state["spans"]))
     return F.when(F.size(f"_{kind.name}") > 0, found).otherwise(F.array().cast(_SPANS))
 
 

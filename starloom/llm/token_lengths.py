@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -19,12 +20,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starloom.llm.storage import stored
 from starloom.llm.words import text_blocks
 from starloom.tables import table_path
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 #: How the vocabulary splits text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space as PATTERN sees it.  Runs of this length are encoded by themselves, as the tokenizer's splitting fails on very long ones.
+LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{100000,}")
 #: Lengths that are summed together first.
 SPAN = 1024
 
@@ -35,10 +39,28 @@ def read_ranks(folder: str | None = None) -> bytes:
         return file.read()
 
 
+class TokenCounter:
+    """Counts the tokens of texts under one vocabulary, given as the bytes of its rank file."""
+
+    def __init__(self, ranks: bytes):
+        table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+        self._split, self._whole = (tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=table, special_tokens={})
+                                    for pattern in (PATTERN, r"[\s\S]+"))
+
+    def count(self, text: str) -> int:
+        total, start = 0, 0
+        for run in LONG_SPACE.finditer(text):
+            # The last space of a run belongs to the word behind it, if there is one.
+            end = run.end() - (run.end() < len(text))
+            total += len(self._split.encode_ordinary(text[start:run.start()])) + len(self._whole.encode_ordinary(text[run.start():end]))
+            start = end
+        return total + len(self._split.encode_ordinary(text[start:] if start else text))
+
+
 @lru_cache(maxsize=1)
-def load_encoding(ranks: bytes) -> tiktoken.Encoding:
-    table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
+def load_counter(ranks: bytes) -> TokenCounter:
+    """The counter of a vocabulary, built once per Python worker."""
+    return TokenCounter(ranks)
 
 
 def count_tokens(docs: DataFrame, ranks: bytes) -> DataFrame:
@@ -47,9 +69,9 @@ def count_tokens(docs: DataFrame, ranks: bytes) -> DataFrame:
     shared = rest.sparkSession.sparkContext.broadcast(ranks)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = load_encoding(shared.value).encode_ordinary
+        counter = load_counter(shared.value)
         for block in text_blocks(batches):
-            lengths = np.array([len(encode(t or "")) for t in block.rows.column("text").to_pylist()], dtype=np.int64)
+            lengths = np.array([counter.count(t or "") for t in block.rows.column("text").to_pylist()], dtype=np.int64)
             yield pa.RecordBatch.from_arrays([*block.rows.columns, pa.array(lengths)],
                                              names=[*block.rows.schema.names, "n_tokens"])
 
@@ -64,8 +86,9 @@ def length_table(lengths: DataFrame) -> DataFrame:
     ``truncated_tokens`` remain when all documents are cut to the limit; ``quantile`` is
     the share of documents that fit.  NULL lengths are left out; no rows give no rows.
     """
-    counts = (lengths.where("n_tokens is not null").groupBy("n_tokens").agg(F.count("*").alias("documents"))
-              .withColumn("span", F.floor(F.col("n_tokens") / SPAN)))
+    # The histogram is used twice but must not be counted twice.
+    counts = stored(lengths.where("n_tokens is not null").groupBy("n_tokens").agg(F.count("*").alias("documents"))
+                    .withColumn("span", F.floor(F.col("n_tokens") / SPAN)), "token-lengths")
     spans = counts.groupBy("span").agg(F.sum("documents").alias("d"), F.sum(F.expr("documents * n_tokens")).alias("t"))
     above = Window.orderBy(F.desc("span")).rowsBetween(Window.unboundedPreceding, -1)
     every = Window.partitionBy(F.lit(1))

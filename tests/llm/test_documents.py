@@ -1,10 +1,12 @@
 """Operators on single documents, against plain versions; all texts are made up for the tests."""
 
+import base64
 import random
 import re
 import textwrap
 
 import pytest
+import tiktoken
 
 from starloom.llm import decontamination, licenses, pieces, pii, quality, token_lengths, toxicity, url_lists
 
@@ -159,7 +161,8 @@ def test_length_table_answers_every_limit(spark):
 
 def test_token_counts_of_odd_texts(spark):
     ranks = token_lengths.read_ranks()
-    encoding = token_lengths.load_encoding(ranks)
+    table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+    encoding = tiktoken.Encoding("plain", pat_str=token_lengths.PATTERN, mergeable_ranks=table, special_tokens={})
     for row in token_lengths.count_tokens(frame(spark, ODD_TEXTS), ranks).collect():
         assert row.n_tokens == len(encoding.encode_ordinary(row.text or ""))
 
@@ -217,3 +220,19 @@ def test_empty_tables(spark):
     assert pieces.encode_pieces(docs, pieces.read_model()).count() == 0
     assert licenses.find_licenses(docs).count() == 0
     assert token_lengths.length_table(token_lengths.count_tokens(docs, token_lengths.read_ranks())).count() == 0
+
+
+def test_long_white_space_is_counted_like_any_other(monkeypatch):
+    counter = token_lengths.TokenCounter(token_lengths.read_ranks())
+    texts = mixed_texts([" ", "\n", "\t", "a", ".", "\x1c", "\u3000", "'s"], 2000)
+    want = [counter.count(text) for text in texts]
+    monkeypatch.setattr(token_lengths, "LONG_SPACE", re.compile(r"[^\S\x1c-\x1f]{2,}"))
+    assert [counter.count(text) for text in texts] == want
+    monkeypatch.undo()
+    assert counter.count("a" + " " * 1_000_000 + "b") > 2
+
+
+def test_many_addresses_in_one_text(spark):
+    docs = spark.createDataFrame([("write to ab@cd.ef now, " * 3000,)], "text string")
+    spans = pii.find_personal_data(docs).first().personal_data
+    assert [(s.start, s.end) for s in spans] == [(k * 23 + 9, k * 23 + 17) for k in range(3000)]
