@@ -14,4 +14,4 @@ WHERE f[1] <> '' AND f[2] <> '' AND f[3] <> '' AND f[4] <> '' AND f[5] <> '' AND
   AND TRY_CAST(f[3] AS DOUBLE) IS NOT NULL AND (f[8] = '' OR TRY_CAST(f[8] AS DOUBLE) IS NOT NULL)
   AND lvl IS NOT NULL AND lvl = floor(lvl) AND lvl BETWEEN -9 AND 9
   AND strlen(f[5]) <= 15 AND strlen(f[6]) <= 10 AND strlen(f[7]) <= 10
-  AND regexp_full_match(f[9], '[+-]?[0-9]{1,6}(\.[0-9]{1,2})?')
+  AND regexp_full_match(f[9], '[+-]?([0-9]{1,6}(\.[0-9]{1,2})?|\.[0-9]{1,2})')

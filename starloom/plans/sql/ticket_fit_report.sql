@@ -9,4 +9,4 @@ UNION ALL SELECT 'seat_section', CAST(count(*) AS BIGINT) FROM n WHERE strlen(f[
 UNION ALL SELECT 'seat_row', CAST(count(*) AS BIGINT) FROM n WHERE strlen(f[6]) > 10
 UNION ALL SELECT 'seat', CAST(count(*) AS BIGINT) FROM n WHERE strlen(f[7]) > 10
 UNION ALL SELECT 'ticket_price', CAST(count(*) AS BIGINT) FROM n
-  WHERE NOT regexp_full_match(f[9], '[+-]?[0-9]{1,6}(\.[0-9]{1,2})?')
+  WHERE NOT regexp_full_match(f[9], '[+-]?([0-9]{1,6}(\.[0-9]{1,2})?|\.[0-9]{1,2})')

@@ -20,7 +20,7 @@ HOLDER = 7
 # Largest UTF-8 byte length per text column (varchar limits of the target table).
 TEXT_LIMITS = {"seat_section": 15, "seat_row": 10, "seat": 10}
 NUMBER_PATTERN = r"^\s*[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*$"
-PRICE_PATTERN = r"^[+-]?[0-9]{1,6}(\.[0-9]{1,2})?$"
+PRICE_PATTERN = r"^[+-]?(?:[0-9]{1,6}(?:\.[0-9]{1,2})?|\.[0-9]{1,2})$"
 FIT_CHECKS = ["(fields)", "seat_level", "seat_section", "seat_row", "seat", "ticket_price"]
 
 

@@ -89,3 +89,8 @@ def test_split_and_single_gzip_files_load_the_same_rows(spark, scratch_dir):
                for r in tk.rejected_tickets(tk.read_delimited_files(spark, split + "/part-")).collect()}
     assert reasons == {"3": "seat_level", "4": "seat_section", "5": "ticket_price", "6": "fields",
                        "7": "ticket_price"}
+
+
+def test_price_without_a_leading_digit_fits(spark):
+    made_up = spark.createDataFrame([(f"1;2;3;1;a;b;c;;{price}",) for price in (".50", "0.5", "12", ".", ".505")], "line string")
+    assert sorted(float(r.ticket_price) for r in tk.load_tickets(made_up).collect()) == [0.5, 0.5, 12.0]
