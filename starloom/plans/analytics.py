@@ -550,3 +550,19 @@ def skip_rate_by_song(log: DataFrame, within_seconds: int = 30) -> DataFrame:
 def skip_rate_by_song_query(spark, root):
     """Share of each song's plays skipped within 30 seconds."""
     return skip_rate_by_song(_log(spark, root))
+
+
+def artist_reach_by_region(log: DataFrame) -> DataFrame:
+    """Distinct listeners per artist and region, the text after the last comma of the play's location.
+
+    Plays without such a region, a known user or an artist are left out.
+    """
+    region = F.trim(F.substring_index("location", ",", -1))
+    p = plays(log).where((F.col("artist") != "") & (F.col("userId") != "") & F.col("location").contains(","))
+    return (p.select("artist", region.alias("region"), "userId").where(F.col("region") != "")
+            .groupBy("artist", "region").agg(F.count_distinct("userId").alias("listeners")))
+
+
+def artist_reach_by_region_query(spark, root):
+    """Distinct listeners per artist and location region."""
+    return artist_reach_by_region(_log(spark, root))

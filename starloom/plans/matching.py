@@ -131,3 +131,30 @@ def played_together_query(spark: SparkSession, root: str) -> DataFrame:
     """The ten songs most often played in the same sessions as each song."""
     ensure_utc(spark)
     return played_together(read_table(spark, root, "listen_log"))
+
+
+def recommend_songs(log: DataFrame, top: int = 10) -> DataFrame:
+    """For each user the ``top`` songs not yet played that stand by most of the songs they know.
+
+    Each song brings up the ten others that ``played_together`` lists for it; a candidate's score is
+    the number of the user's songs that bring it up.  Returns user_id, rank, song, artist and score.
+
+    Known songs join the candidates as marked rows, so that one aggregation both scores the candidates
+    and leaves out what the user has heard.
+    """
+    heard = ps.plays(log).where("song is not null and artist is not null and userId <> ''").select(
+        F.col("userId").alias("user_id"), F.struct("song", "artist").alias("song")).distinct()
+    lists = played_together(log).groupBy(F.struct("song", "artist").alias("song")).agg(
+        F.collect_list(F.struct(F.col("other_song").alias("song"), F.col("other_artist").alias("artist"))).alias("others"))
+    offered = heard.join(lists, "song").select("user_id", F.explode("others").alias("song"), F.lit(False).alias("known"))
+    scored = offered.unionByName(heard.withColumn("known", F.lit(True))).groupBy("user_id", "song").agg(
+        F.count("*").alias("score"), F.bool_or("known").alias("known")).where("not known")
+    rank = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("score"), "song"))
+    return scored.withColumn("rank", rank).where(F.col("rank") <= top).select(
+        "user_id", "rank", "song.song", "song.artist", "score")
+
+
+def recommend_songs_query(spark: SparkSession, root: str) -> DataFrame:
+    """Ten songs for each user, judged by what is played together with the songs they know."""
+    ensure_utc(spark)
+    return recommend_songs(read_table(spark, root, "listen_log"))

@@ -7,6 +7,7 @@ from tests.oracle import assert_same
 
 CASES = [
     ("plays_by_hour", an.plays_by_hour_query),
+    ("artist_reach_by_region", an.artist_reach_by_region_query),
     ("daily_active_users", an.daily_active_users_query),
     ("top_songs_weekly", an.top_songs_weekly_query),
     ("daily_level_changes", an.daily_level_changes_query),

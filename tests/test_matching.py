@@ -10,7 +10,8 @@ from tests.oracle import assert_same
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-@pytest.mark.parametrize("name,query", [("match_repair", matching.match_repair_query), ("played_together", matching.played_together_query)])
+@pytest.mark.parametrize("name,query", [("match_repair", matching.match_repair_query), ("played_together", matching.played_together_query),
+                                        ("recommend_songs", matching.recommend_songs_query)])
 def test_matches_reference_sql(spark, scale, name, query):
     root = data_root(scale)
     assert_same(query(spark, root), root, reference_sql(name))
