@@ -8,9 +8,10 @@ except that a numeric ``userId`` becomes its decimal text.  Rejected lines carry
 exactly one JSON object) or ``bad_ts``.
 
 Spark's JSON reader cannot tell a string token from a number token, accepts
-trailing text after the object and reads ``NaN`` literals, so the validation is
-a small Python function applied to Arrow batches by a pandas UDF; Spark still
-splits, schedules and shuffles the work.
+trailing text after the object and reads ``NaN`` literals.  So a line is left to it only
+if a pattern shows that the line is one flat object in which every log field has a value of its own
+type, as almost all lines are.  The others are parsed by a small Python function, which
+gets nothing for lines already settled.
 """
 
 from __future__ import annotations
@@ -137,10 +138,36 @@ def _parse_batch(lines: pd.Series) -> pd.DataFrame:
 parse_lines_udf = F.pandas_udf(_parse_batch, returnType=PARSED).asNondeterministic()
 
 
+def plain_line_pattern() -> str:
+    """Pattern of lines that Spark's JSON reader reads by the rules above.
+
+    Field names are written as in the log, whole numbers fit their type, and other keys, which are
+    ignored, do not differ from a field's name by case alone.  Escaped surrogates
+    are left out, because a lone one needs replacing.  Possessive repeats keep long texts off the stack.
+    """
+    gap = r"[ \t\r\n]*+"
+    text = r'"[^"\\\x00-\x1f]*+(?:\\(?:["\\/bfnrt]|u(?![dD][89a-fA-F])[0-9a-fA-F]{4})[^"\\\x00-\x1f]*+)*+"'
+    whole = "-?(?:0|[1-9][0-9]{0,%d}+)(?![0-9.eE])"
+    fraction = r"-?(?:0|[1-9][0-9]{0,17}+)(?:\.[0-9]{1,17}+)?+(?![0-9.eE])"
+    values = {"StringType": text, "IntegerType": whole % 8, "LongType": whole % 17, "DoubleType": fraction}
+    fields = []
+    for kind, value in values.items():
+        names = "|".join(name for name in _FIELDS if _KIND[name] == kind and name != "ts")
+        fields.append(f'"(?:{names})"{gap}:{gap}(?:{value}|null)')
+    fields.append(f'"ts"{gap}:{gap}{whole % 17}')
+    fields.append(f'"(?!(?i:{"|".join(_FIELDS)})")[A-Za-z0-9_]++"{gap}:{gap}(?:{text}|{fraction}|true|false|null)')
+    pair = f"(?:{'|'.join(fields)})"
+    return rf"^\{{{gap}{pair}(?:{gap},{gap}{pair})*+{gap}\}}{gap}\z"
+
+
 def parse_log_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add the parse result to each raw line: ``reason`` and the 18 typed fields."""
-    parsed = lines.withColumn("_p", parse_lines_udf(F.col(line_col)))
-    return parsed.select(*lines.columns, "_p.*")
+    plain = F.when(F.col(line_col).rlike(plain_line_pattern()), F.from_json(F.col(line_col), LISTEN_LOG))
+    read = lines.withColumn("_plain", plain)
+    settled = F.col("_plain.ts").isNotNull()
+    parsed = read.withColumn("_p", parse_lines_udf(F.when(~settled, F.col(line_col))))
+    return parsed.select(*lines.columns, F.when(~settled, F.col("_p.reason")).alias("reason"), *(
+        F.when(settled, F.col(f"_plain.{name}")).otherwise(F.col(f"_p.{name}")).alias(name) for name in _FIELDS))
 
 
 def accepted(parsed: DataFrame) -> DataFrame:

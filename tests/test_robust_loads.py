@@ -3,13 +3,15 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from starloom.operators.loads import read_or_empty, table_exists, write_table_state
 from starloom.operators.quality import DataQualityError, enforce
-from starloom.sources.log_lines import parse_line
+from starloom.sources.log_lines import plain_line_pattern, parse_line, parse_log_lines
 from starloom.sources.tickets import _as_double
 from starloom.streaming import STAGED, ingest_log_files, read_ingested
-from starloom.tables import LOG_LINES
+from starloom.tables import LISTEN_LOG, LOG_LINES
+from tests.conftest import data_root
 
 
 @pytest.mark.parametrize("line, reason, expected", [
@@ -61,3 +63,26 @@ def test_a_stream_without_accepted_lines_is_empty(spark, scratch_dir):
     spark.createDataFrame([("f", 1, "no json"), ("f", 2, json.dumps({"ts": "n/a"}))], LOG_LINES).write.parquet(f"{scratch_dir}/in")
     ingest_log_files(spark, f"{scratch_dir}/in", f"{scratch_dir}/ok", f"{scratch_dir}/bad", f"{scratch_dir}/marks")
     assert read_ingested(spark, f"{scratch_dir}/ok", STAGED).collect() == []
+
+
+def test_plain_lines_are_read_as_the_parser_reads_them(spark):
+    whole = {"artist": 'A "q" \\ é', "length": 200.5, "itemInSession": 3, "registration": 1540919166796.0, "ts": 1541105830796,
+             "userId": "7", "userAgent": "x" * 5000, "song": None, "status": 200, "sessionId": 12}
+    lines = [json.dumps(whole), json.dumps(whole, ensure_ascii=False), json.dumps({**whole, "extra": 1.5, "more": "t"}),
+             json.dumps({**whole, "userID": "8"}), json.dumps({**whole, "userId": 9}), json.dumps({**whole, "ts": "12"}),
+             json.dumps({**whole, "song": "\ud800 lone"}), json.dumps({**whole, "song": "\U0001f600"}), json.dumps({**whole, "ts": None}),
+             '{"ts": 1, "ts": 2, "song": "a", "song": null}', '{"ts": 1, "song": "a", "song": "b", "length": 5}', '{"ts": 1}\n', '{"ts": 1} {',
+             '{"ts": 01}', '{"ts": 1, "length": 1e400}', '{"ts": 1, "status": 2147483648}', '{"ts": 1, "status": -0}', '{"ts":1,}', "{}", "", None,
+             '{"ts": 1, "song": "tab\tinside"}', '{"ts": 1, "song": "a\x7f\u2028b"}', '{"ts": 1, "length": 273.39710000000002}',
+             '{"ts": 1, "a b": [1, {"ts": 5}]}', '{"ts": 123456789012345678901}', " {\"ts\": 5}", '{"ts": 9, "artist": "\\u00e9\\n\\/"}']
+    rows = spark.createDataFrame([("f", k, line) for k, line in enumerate(lines)], LOG_LINES)
+    found = {r.line_no: r.asDict() for r in parse_log_lines(rows).collect()}
+    for k, line in enumerate(lines):
+        reason, fields = parse_line(line)
+        expected = {"reason": reason, **(fields or dict.fromkeys(LISTEN_LOG.fieldNames()))}
+        assert {name: found[k][name] for name in expected} == expected, line
+
+
+def test_ordinary_lines_need_no_python(spark):
+    lines = spark.read.parquet(data_root("sf0.001") + "/log_lines.parquet")
+    assert lines.where(F.col("line").rlike(plain_line_pattern())).count() > 0.9 * lines.count()
