@@ -10,7 +10,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.dedupe import first_per_key, last_per_key
@@ -88,7 +88,7 @@ def upsert_columns(target: DataFrame, batch: DataFrame, keys: Sequence[str],
 
 
 def insert_new_members(dim: DataFrame, members: DataFrame, natural_key: Sequence[str],
-                       id_col: str, order: Sequence, bucket: Column) -> DataFrame:
+                       id_col: str, order: Sequence) -> DataFrame:
     """Add members whose natural key is not in ``dim`` with ids above its maximum.
 
     Existing rows and ids never change.  NULL natural keys are skipped, because
@@ -101,7 +101,7 @@ def insert_new_members(dim: DataFrame, members: DataFrame, natural_key: Sequence
     fresh = members.where(present).join(dim.select(*natural_key), on=natural_key, how="left_anti")
     # The current maximum id is one scalar; it is read once and bound as a literal.
     top = dim.agg(F.max(id_col)).first()[0] or 0
-    numbered = assign_identity(fresh, order, bucket, id_col, start=int(top) + 1)
+    numbered = assign_identity(fresh, order, id_col, start=int(top) + 1)
     return dim.unionByName(numbered.select(*dim.columns))
 
 

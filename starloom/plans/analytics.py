@@ -113,23 +113,20 @@ def downgrade_phase(log: DataFrame) -> DataFrame:
     """Label each user event with the number of that user's downgrade submissions
     at or after it.
 
-    Instead of a running window over each user's whole history (one task per
-    user, fatal for a very active user), the downgrade instants are reduced to
-    one small sorted array per user, joined to the events, and counted with a
-    row-local higher-order expression.  The array holds one entry per distinct
-    downgrade instant of that user.
+    Submissions of later hours come from one count per user and hour; a window over
+    the user's events of one hour adds those of the same hour.  So no task holds the
+    whole history of a very active user.
     """
-    rows = log.where(F.col("userId").isNotNull() & (F.col("userId") != ""))
-    marks = (rows.where(F.col("page") == "Submit Downgrade")
-             .groupBy("userId", "ts").agg(F.count(F.lit(1)).alias("n"))
-             .groupBy("userId").agg(F.collect_list(F.struct("ts", "n")).alias("_marks")))
-    joined = rows.join(marks, on="userId", how="left")
-    later = F.filter("_marks", lambda m: m["ts"] >= F.col("ts"))
-    phase = F.aggregate(later, F.lit(0).cast("bigint"), lambda acc, m: acc + m["n"])
-    return joined.select(
+    rows = log.where(F.col("userId").isNotNull() & (F.col("userId") != "")).select(
         F.col("userId").alias("user_id"), "ts", F.col("sessionId").alias("session_id"),
-        F.col("itemInSession").alias("item_in_session"), "page", "level",
-        F.coalesce(phase, F.lit(0).cast("bigint")).alias("phase"))
+        F.col("itemInSession").alias("item_in_session"), "page", "level", F.floor(F.col("ts") / 3_600_000).alias("_hour"))
+    submitted = F.count_if(F.col("page") == "Submit Downgrade")
+    after = Window.partitionBy("user_id").orderBy(F.desc("_hour")).rowsBetween(Window.unboundedPreceding, -1)
+    later = rows.groupBy("user_id", "_hour").agg(submitted.alias("_n")).select(
+        "user_id", "_hour", F.coalesce(F.sum("_n").over(after), F.lit(0)).alias("_later"))
+    onwards = Window.partitionBy("user_id", "_hour").orderBy(F.desc("ts")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return rows.withColumn("_now", submitted.over(onwards)).join(later, ["user_id", "_hour"]).select(
+        "user_id", "ts", "session_id", "item_in_session", "page", "level", (F.col("_now") + F.col("_later")).alias("phase"))
 
 
 def repeated_events(log: DataFrame) -> DataFrame:
@@ -336,12 +333,13 @@ def catalog_match_rates(log: DataFrame, catalog: DataFrame) -> DataFrame:
     ``stripped``     title, artist and exact length equal after removing apostrophes;
     ``whole_second`` title and artist equal and lengths equal after half-up
                      rounding to whole seconds.
-    The log is read once: each rule is a left join against that rule's
-    distinct catalog keys (so it never multiplies a play) adding a match flag,
-    and one aggregate per day counts the flags.
+    Plays of one song on one day are counted first, and only these counts are joined: each
+    rule is a left join against that rule's distinct catalog keys (so it never multiplies a
+    play) adding a match flag, and one aggregate per day sums the flagged plays.
     """
-    p = plays(log).where(F.col("ts").isNotNull()).select(
-        _day().alias("day"),
+    p = plays(log).where(F.col("ts").isNotNull()).groupBy(_day().alias("day"), "song", "artist", "length").agg(
+        F.count("*").alias("n")).select(
+        "day", "n",
         F.col("song").alias("exact_t"), F.col("artist").alias("exact_a"),
         strip_apostrophes("song").alias("stripped_t"), strip_apostrophes("artist").alias("stripped_a"),
         F.col("length").alias("stripped_d"),
@@ -358,8 +356,8 @@ def catalog_match_rates(log: DataFrame, catalog: DataFrame) -> DataFrame:
                          .withColumn(f"matched_{rule}", F.lit(True)))
         p = p.join(distinct_keys, on=names, how="left")
     return p.groupBy("day").agg(
-        F.count(F.lit(1)).alias("plays"),
-        *[F.count_if(F.coalesce(F.col(f"matched_{r}"), F.lit(False))).alias(f"matched_{r}") for r in keys])
+        F.sum("n").alias("plays"),
+        *[F.sum(F.when(F.col(f"matched_{r}"), F.col("n")).otherwise(0)).alias(f"matched_{r}") for r in keys])
 
 
 def chart_track_runs_query(spark, root):

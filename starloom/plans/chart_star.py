@@ -145,7 +145,7 @@ def _enriched_rows(chart: DataFrame, enrichment: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- dimensions
 
 def _dense(members: DataFrame, key: list[str], id_col: str) -> DataFrame:
-    return assign_identity(members, ["first_date", *key], F.col("first_date"), id_col, start=1)
+    return assign_identity(members, ["first_date", *key], id_col, start=1)
 
 
 def tracks_dim(chart: DataFrame, enrichment: DataFrame) -> DataFrame:
@@ -259,7 +259,7 @@ def _record_skipped(spark: SparkSession, star: ChartStar, start: dt.date, end: d
 
 
 def _new_members(dim: DataFrame, members: DataFrame, key: list[str], id_col: str) -> DataFrame:
-    return insert_new_members(dim, members, key, id_col, ["first_date", *key], F.col("first_date"))
+    return insert_new_members(dim, members, key, id_col, ["first_date", *key])
 
 
 def load_chart_days(spark: SparkSession, star: ChartStar, responses: DataFrame, start: dt.date, end: dt.date,

@@ -32,13 +32,12 @@ from starloom.functions.time import calendar_parts, from_epoch_millis, from_epoc
 from starloom.operators.dedupe import first_per_key
 from starloom.operators.keys import assign_identity, assign_sparse_id
 from starloom.operators.quality import key_breaches
-from starloom.session import ensure_utc
+from starloom.session import ensure_utc, work_dir
 from starloom.tables import read_table
 
 FACT_COLUMNS = ["songplay_id", "start_time", "user_id", "level", "song_id", "artist_id",
                 "session_id", "location", "user_agent"]
 USER_COLUMNS = ["user_id", "first_name", "last_name", "gender", "level"]
-MINUTE_MS = 60_000
 
 
 def plays(log: DataFrame) -> DataFrame:
@@ -239,7 +238,7 @@ def songplays_oltp(log: DataFrame, catalog: DataFrame) -> DataFrame:
         F.col("sessionId").alias("session_id"), "location", F.col("userAgent").alias("user_agent"))
     order = ["start_time", "session_id", "itemInSession", "user_id", "level", "song_id",
              "artist_id", "location", "user_agent"]
-    numbered = assign_identity(rows, order, F.floor(F.col("ts") / MINUTE_MS), "songplay_id", start=1)
+    numbered = assign_identity(rows, order, "songplay_id", start=1)
     return numbered.select(*FACT_COLUMNS)
 
 
@@ -260,8 +259,7 @@ def songplays_warehouse(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """Distinct plays matched on exact title and artist; ids from 0."""
     rows = _warehouse_rows(log, catalog)
     order = ["start_time", "user_id", "level", "song_id", "artist_id", "session_id", "location", "user_agent"]
-    bucket = F.date_trunc("minute", F.col("start_time"))
-    return assign_identity(rows, order, bucket, "songplay_id", start=0).select(*FACT_COLUMNS)
+    return assign_identity(rows, order, "songplay_id", start=0).select(*FACT_COLUMNS)
 
 
 def songplays_lake(log: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -305,9 +303,11 @@ def artist_plays_by_level(log: DataFrame, catalog: DataFrame) -> DataFrame:
             .select("artist_id", "name", "level", "plays"))
 
 
-def scheduled_key_report(log: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Primary-key breaches (repeated and NULL keys) of the scheduled play star."""
-    fact = songplays_scheduled(log, catalog)
+def scheduled_key_report(log: DataFrame, catalog: DataFrame, fact: DataFrame) -> DataFrame:
+    """Primary-key breaches (repeated and NULL keys) of the scheduled play star.
+
+    ``fact`` is its stored songplays table, which is read for its own keys and for the times.
+    """
     parts = [
         key_breaches(fact, "songplays", "songplay_id"),
         key_breaches(users_scheduled(log), "users", "user_id"),
@@ -378,4 +378,6 @@ def artist_plays_by_level_query(spark: SparkSession, root: str) -> DataFrame:
 def star_constraint_report_query(spark: SparkSession, root: str) -> DataFrame:
     """Repeated and NULL primary keys per table of the scheduled play star."""
     log, catalog = _inputs(spark, root)
-    return scheduled_key_report(log, catalog)
+    path = work_dir(spark, "checked_songplays")
+    songplays_scheduled(log, catalog).write.parquet(path)
+    return scheduled_key_report(log, catalog, spark.read.parquet(path))

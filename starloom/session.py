@@ -43,16 +43,21 @@ def build_session(app_name: str = "starloom", master: str = "local[*]",
     return builder.getOrCreate()
 
 
-def scale_settings(input_bytes: int, total_cores: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+def scale_settings(input_bytes: int, total_cores: int, target_partition_bytes: int = 256 << 20,
+                   shuffle_bytes: int | None = None) -> dict[str, str]:
     """Session settings sized for a given input volume and cluster.
 
     Shuffle partitions are chosen so each holds about ``target_partition_bytes``
-    of input (at least two per core); adaptive execution then coalesces small
-    ones and splits skewed ones.  Scans read splits of the same size.  The
+    of the largest shuffle (at least two per core); adaptive execution then coalesces small
+    ones and splits skewed ones.  ``shuffle_bytes`` is that shuffle's volume as an earlier run
+    showed it; without it a tenth of the input is assumed, since jobs read few columns and combine
+    rows before they shuffle.  Scans read splits of the same size.  The
     broadcast threshold stays small and fixed, so only tables whose estimated
     size is under it are broadcast, whatever the input volume.
     """
-    partitions = max(2 * total_cores, -(-input_bytes // target_partition_bytes))
+    if shuffle_bytes is None:
+        shuffle_bytes = input_bytes // 10
+    partitions = max(2 * total_cores, -(-shuffle_bytes // target_partition_bytes))
     return {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),

@@ -26,13 +26,27 @@ def test_assign_identity_equals_global_row_number(spark):
     rnd = random.Random(7)
     rows = [(rnd.choice([None, *range(5)]), rnd.choice([None, "a", "b", "c"]), rnd.randint(0, 3)) for _ in range(300)]
     df = spark.createDataFrame(rows, "t int, s string, x int").repartition(5)
-    out = assign_identity(df, ["t", "s", "x"], F.floor(F.col("t") / 2), "id", start=10)
+    out = assign_identity(df, ["t", "s", "x"], "id", start=10)
     got = sorted((r.id, r.t, r.s, r.x) for r in out.collect())
     want = sorted(rows, key=lambda r: (_nl(r[0]), _nl(r[1]), _nl(r[2])))
     assert [g[0] for g in got] == list(range(10, 10 + len(rows)))
     assert [g[1:] for g in got] == want
 
 
+def test_one_first_value_is_numbered_by_many_tasks(spark):
+    # Every row shares the leading column, as on the first day of a load.
+    rows = spark.range(20000).selectExpr("date'2018-10-01' as day", "(id * 7919) % 20000 as k")
+    advisory = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        out = assign_identity(rows, ["day", "k"], "id", start=0)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", advisory)
+    assert out.count() == 20000 and out.where("id <> k").count() == 0
+    assert len(out.inputFiles()) > 4
+    assert assign_identity(rows.limit(0), ["day", "k"], "id").count() == 0
+
+
 def test_first_and_last_per_key_follow_nulls_last_order(spark):
     rows = [("k", None, "n1"), ("k", 2, "two"), ("k", 1, "one"), ("j", None, "only"), (None, 5, "nullkey")]
     df = spark.createDataFrame(rows, "k string, o int, v string")
@@ -84,7 +98,7 @@ def test_insert_new_members_keeps_ids_and_skips_null_keys(spark):
     members = spark.createDataFrame([("y", dt.date(2018, 1, 1)), ("b", dt.date(2018, 1, 3)),
                                      ("a", dt.date(2018, 1, 3)), (None, dt.date(2018, 1, 1)),
                                      ("c", dt.date(2018, 1, 2))], "name string, first_date date")
-    out = insert_new_members(dim, members, ["name"], "id", ["first_date", "name"], F.col("first_date"))
+    out = insert_new_members(dim, members, ["name"], "id", ["first_date", "name"])
     assert sorted(map(tuple, out.collect())) == [(1, "x"), (2, "y"), (3, "c"), (4, "a"), (5, "b")]
 
 
@@ -160,7 +174,8 @@ def test_scale_settings_grow_with_input():
     small = scale_settings(1 << 30, 8)
     big = scale_settings(100 << 40, 4000)
     assert int(small["spark.sql.shuffle.partitions"]) == 16
-    assert int(big["spark.sql.shuffle.partitions"]) == 409600
+    assert int(scale_settings(1 << 40, 8, shuffle_bytes=1 << 38)["spark.sql.shuffle.partitions"]) == 1024
+    assert int(big["spark.sql.shuffle.partitions"]) == 40960
     assert small["spark.sql.autoBroadcastJoinThreshold"] == big["spark.sql.autoBroadcastJoinThreshold"]
 
 

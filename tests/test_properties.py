@@ -27,10 +27,10 @@ def test_first_per_key_matches_python(spark, rows):
 
 
 @SETTINGS
-@given(rows=ROWS, width=st.integers(1, 3))
-def test_assign_identity_matches_sorted_position(spark, rows, width):
+@given(rows=ROWS)
+def test_assign_identity_matches_sorted_position(spark, rows):
     df = spark.createDataFrame(rows, "k string, o int, v string").repartition(2)
-    out = assign_identity(df, ["o", "k", "v"], F.floor(F.col("o") / width), "id", start=0)
+    out = assign_identity(df, ["o", "k", "v"], "id", start=0)
     got = sorted((r.id, r.o, r.k, r.v) for r in out.collect())
     want = sorted(((o, k, v) for k, o, v in rows), key=lambda r: tuple(_nl(x) for x in r))
     assert [g[0] for g in got] == list(range(len(rows)))

@@ -41,5 +41,7 @@ def test_write_sorted_orders_each_file(spark, scratch_dir):
     write_sorted(df, path, ["k"])
     back = spark.read.parquet(path)
     assert back.count() == 1000
-    files = back.selectExpr("input_file_name() AS f", "k").groupBy("f").agg({"k": "min"}).count()
-    assert files >= 1
+    files = [[r.k for r in spark.read.parquet(f).coalesce(1).collect()] for f in back.inputFiles()]
+    assert all(keys == sorted(keys) for keys in files)
+    spans = sorted((keys[0], keys[-1]) for keys in files if keys)
+    assert all(before[1] <= after[0] for before, after in zip(spans, spans[1:]))
