@@ -5,13 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starloom.operators.keys import assign_identity
 from starloom.plans import play_star as ps
-from starloom.session import ensure_utc
+from starloom.session import ensure_utc, work_dir
 from starloom.tables import read_table
 
-#: Songs of one session that are paired with each other in one group; longer sessions are split.
+#: Songs of one session that one row pairs with the whole session; longer sessions are split.
 SESSION_BLOCK = 256
 
+#: Pairs of songs that one task counts, so that they fit its memory.
+PAIRS_PER_TASK = 2_000_000
+
 
 def _clean(text: str) -> Column:
     """Text without apostrophes, edge spaces and case."""
@@ -97,34 +101,57 @@ def source_reconciliation_query(spark: SparkSession, root: str) -> DataFrame:
         "lake": ps.songplays_lake(log, catalog), "scheduled": ps.songplays_scheduled(log, catalog)})
 
 
+def _stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """``rows`` as stored in a new working folder."""
+    path = work_dir(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _songs_by_session(log: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Numbered songs (song, artist, number) and what each session played (sessionId, userId, songs).
+
+    Numbers follow the order of title and artist, so they break ties as the texts do and stand
+    for them until the end.  Runs at once.
+    """
+    heard = ps.plays(log).where("song is not null and artist is not null and userId <> ''")
+    songs = assign_identity(heard.select("song", "artist").distinct(), ["song", "artist"], "number")
+    session = ["sessionId", "userId"]
+    numbered = heard.select(*session, "song", "artist").join(songs, ["song", "artist"]).select(*session, "number")
+    return songs, _stored(numbered.repartition(*session).groupBy(*session).agg(F.collect_set("number").alias("songs")), "sessions")
+
+
+def _neighbours(sessions: DataFrame, top: int) -> DataFrame:
+    """For each song number the ``top`` others that most sessions hold: number, rank, other and sessions.
+
+    Each song of a session is sent to its counting task with all songs of the session as one array,
+    which takes far less room than a row per pair.  Long sessions are cut into blocks first, so that
+    many tasks build these arrays.
+    """
+    spark = sessions.sparkSession
+    sessions = sessions.where("sessionId is not null and size(songs) > 1")
+    size = F.size("songs").cast("bigint")
+    pairs = sessions.agg(F.coalesce(F.sum(size * size), F.lit(0))).first()[0]
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-pairs // PAIRS_PER_TASK))
+    blocks = F.transform(F.sequence(F.lit(1), F.size("songs"), F.lit(SESSION_BLOCK)), lambda at: F.slice("songs", at, SESSION_BLOCK))
+    spread = sessions.select("songs", F.explode(blocks).alias("block")).repartition(tasks)
+    beside = spread.select(F.explode("block").alias("number"), "songs").repartition(tasks, "number")
+    counted = beside.select("number", F.explode("songs").alias("other")).where("number <> other").groupBy("number", "other").agg(
+        F.count("*").alias("sessions"))
+    rank = F.row_number().over(Window.partitionBy("number").orderBy(F.desc("sessions"), "other"))
+    return counted.withColumn("rank", rank).where(F.col("rank") <= top)
+
+
 def played_together(log: DataFrame, top: int = 10) -> DataFrame:
     """For each song the ``top`` others that most sessions played as well.
 
     A session is one user's session id; a song its exact title and artist.  Returns song, artist,
-    rank, other_song, other_artist and sessions.
-
-    A long session is cut into blocks of songs, and each pair of blocks is a group of its own, so
-    one session's pairs are spread over many tasks.  Each pair is counted once and then listed for both songs.
+    rank, other_song, other_artist and sessions.  Sessions are stored in the job's working folder.
     """
-    session = ["sessionId", "userId"]
-    heard = ps.plays(log).where("song is not null and artist is not null and sessionId is not null and userId <> ''")
-    heard = heard.select(*session, F.struct("song", "artist").alias("song")).distinct()
-    blocks = heard.groupBy(*session).agg(F.ceil(F.count("*") / SESSION_BLOCK).cast("int").alias("blocks")).where("blocks > 0")
-    heard = heard.join(blocks, session).withColumn("block", F.pmod(F.hash("song"), "blocks"))
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    heard = heard.select(*session, "song", "block", other.alias("with")).select(
-        *session, F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"), "song", "block")
-    group = [*session, "low", "high"]
-    pairs = heard.join(heard.select(*group, F.col("song").alias("other"), F.col("block").alias("other_block")), group)
-    # Two songs of one block meet in each of its groups; only the block's own counts.
-    pairs = pairs.where((F.col("song") < F.col("other")) & ((F.col("block") != F.col("other_block")) | (F.col("low") == F.col("high"))))
-    counted = pairs.groupBy("song", "other").agg(F.count("*").alias("sessions"))
-    listed = counted.select("sessions", F.inline(F.array(
-        F.struct(F.col("song").alias("song"), F.col("other").alias("other")), F.struct(F.col("other").alias("song"), F.col("song").alias("other")))))
-    rank = F.row_number().over(Window.partitionBy("song").orderBy(F.desc("sessions"), "other"))
-    return listed.withColumn("rank", rank).where(F.col("rank") <= top).select(
-        "song.song", "song.artist", "rank", F.col("other.song").alias("other_song"),
-        F.col("other.artist").alias("other_artist"), "sessions")
+    songs, sessions = _songs_by_session(log)
+    others = songs.select(F.col("number").alias("other"), F.col("song").alias("other_song"), F.col("artist").alias("other_artist"))
+    return _neighbours(sessions, top).join(songs, "number").join(others, "other").select(
+        "song", "artist", "rank", "other_song", "other_artist", "sessions")
 
 
 def played_together_query(spark: SparkSession, root: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Repaired matches, reconciled facts and songs heard together."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -26,6 +28,15 @@ def test_long_sessions_are_split_without_changing_counts(spark):
     assert found.where("sessions = 2").count() == 6 and found.agg(F.max("sessions")).first()[0] == 2
 
 
+@pytest.mark.parametrize("query", [matching.played_together])
+def test_pairs_of_songs_are_counted_without_being_shuffled(spark, query):
+    # Made-up plays.  A row per pair is far more than the plays themselves, so none may be moved to count it.
+    rows = [("NextSong", f"s{k}", "a", k % 7, "9") for k in range(40)]
+    plan = query(spark.createDataFrame(rows, "page string, song string, artist string, sessionId long, userId string"))
+    moved = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan._jdf.queryExecution().executedPlan().toString())
+    assert moved and not [keys for keys in moved if "other#" in keys and ("number#" in keys or "song#" in keys)]
+
+
 def test_facts_agree_with_their_log(spark):
     rows = matching.source_reconciliation_query(spark, data_root("sf0.001")).collect()
     days = {r.day for r in rows}
