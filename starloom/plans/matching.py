@@ -169,16 +169,15 @@ def recommend_songs(log: DataFrame, top: int = 10) -> DataFrame:
     Known songs join the candidates as marked rows, so that one aggregation both scores the candidates
     and leaves out what the user has heard.
     """
-    heard = ps.plays(log).where("song is not null and artist is not null and userId <> ''").select(
-        F.col("userId").alias("user_id"), F.struct("song", "artist").alias("song")).distinct()
-    lists = played_together(log).groupBy(F.struct("song", "artist").alias("song")).agg(
-        F.collect_list(F.struct(F.col("other_song").alias("song"), F.col("other_artist").alias("artist"))).alias("others"))
-    offered = heard.join(lists, "song").select("user_id", F.explode("others").alias("song"), F.lit(False).alias("known"))
-    scored = offered.unionByName(heard.withColumn("known", F.lit(True))).groupBy("user_id", "song").agg(
+    songs, sessions = _songs_by_session(log)
+    heard = sessions.select(F.col("userId").alias("user_id"), F.explode("songs").alias("number")).distinct()
+    lists = _neighbours(sessions, 10).groupBy("number").agg(F.collect_list("other").alias("others"))
+    offered = heard.join(lists, "number").select("user_id", F.explode("others").alias("number"), F.lit(False).alias("known"))
+    scored = offered.unionByName(heard.withColumn("known", F.lit(True))).groupBy("user_id", "number").agg(
         F.count("*").alias("score"), F.bool_or("known").alias("known")).where("not known")
-    rank = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("score"), "song"))
-    return scored.withColumn("rank", rank).where(F.col("rank") <= top).select(
-        "user_id", "rank", "song.song", "song.artist", "score")
+    rank = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("score"), "number"))
+    return scored.withColumn("rank", rank).where(F.col("rank") <= top).join(songs, "number").select(
+        "user_id", "rank", "song", "artist", "score")
 
 
 def recommend_songs_query(spark: SparkSession, root: str) -> DataFrame:

@@ -28,7 +28,7 @@ def test_long_sessions_are_split_without_changing_counts(spark):
     assert found.where("sessions = 2").count() == 6 and found.agg(F.max("sessions")).first()[0] == 2
 
 
-@pytest.mark.parametrize("query", [matching.played_together])
+@pytest.mark.parametrize("query", [matching.played_together, matching.recommend_songs])
 def test_pairs_of_songs_are_counted_without_being_shuffled(spark, query):
     # Made-up plays.  A row per pair is far more than the plays themselves, so none may be moved to count it.
     rows = [("NextSong", f"s{k}", "a", k % 7, "9") for k in range(40)]
