@@ -14,6 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starloom.functions.text import round_half_up, strip_apostrophes
 from starloom.functions.time import from_epoch_millis
@@ -132,10 +133,13 @@ def downgrade_phase(log: DataFrame) -> DataFrame:
 def repeated_events(log: DataFrame) -> DataFrame:
     """Rows against distinct rows of the activity log per UTC day of ts.
 
-    Rows are first counted per (day, whole row), which collapses redeliveries
-    map-side; the second aggregate then only sees distinct rows.
+    Rows are first counted per day and SHA-256 digest of the whole row, which takes a fraction
+    of the row's own room in every task; the second aggregate then only sees distinct rows.
     """
-    per_row = log.groupBy(_day().alias("day"), *LISTEN_LOG.fieldNames()).agg(F.count(F.lit(1)).alias("_n"))
+    # Adding zero makes -0.0 the same as 0.0, as it is when values are compared.
+    values = [(F.col(f.name) + F.lit(0.0) if f.dataType == T.DoubleType() else F.col(f.name)).alias(f.name) for f in LISTEN_LOG.fields]
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*values)), 256))
+    per_row = log.groupBy(_day().alias("day"), digest.alias("_row")).agg(F.count(F.lit(1)).alias("_n"))
     return per_row.groupBy("day").agg(
         F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")) \
         .withColumn("repeated", F.col("rows") - F.col("distinct_rows"))

@@ -2,6 +2,7 @@ import pytest
 
 from starloom.plans import analytics as an
 from starloom.plans.reference_sql import reference_sql
+from starloom.tables import LISTEN_LOG
 from tests.conftest import data_root
 from tests.oracle import assert_same
 
@@ -69,3 +70,16 @@ def test_level_periods_stitch_across_hours(spark):
     df = spark.createDataFrame(rows, "userId string, ts bigint, sessionId bigint, itemInSession int, level string")
     got = sorted((r.user_id, r.period, r.level, r.events) for r in an.user_level_periods(df).collect())
     assert got == [("u1", 1, "free", 3), ("u1", 2, "paid", 2), ("u1", 3, "free", 1), ("u2", 1, "paid", 1)]
+
+
+def test_repeated_events_compare_whole_rows_by_short_digests(spark):
+    # Made-up events: a copy that only differs in the sign of zero, and rows whose values would be alike when joined as text.
+    def event(**values):
+        return {"page": "NextSong", "ts": 1541030400000, **values}
+
+    rows = [event(length=0.0), event(length=-0.0), event(length=None), event(artist="a", song=None), event(artist=None, song="a"),
+            event(artist="", song="a"), event(artist="", song="a"), event(length=float("nan")), event(length=float("nan"))]
+    found = an.repeated_events(spark.createDataFrame([tuple(r.get(c) for c in LISTEN_LOG.fieldNames()) for r in rows], LISTEN_LOG))
+    assert [tuple(r)[1:] for r in found.collect()] == [(9, 6, 3)]
+    moved = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hashpartitioning" in line]
+    assert moved and not [line for line in moved if "userAgent" in line]
