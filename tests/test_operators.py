@@ -185,3 +185,11 @@ def test_work_dirs_are_fresh_and_under_the_configured_root(spark):
     a, b = work_dir(spark, "job"), work_dir(spark, "job")
     root = spark.conf.get("spark.starloom.workDir")
     assert a != b and a.startswith(root) and b.startswith(root)
+
+
+def test_equal_rows_are_numbered_once(spark):
+    rows = [(k % 50, None if k % 7 else "x") for k in range(700)] * 2
+    df = spark.createDataFrame(rows, "a int, b string")
+    found = assign_identity(df, ["a", "b"], "id", start=0, distinct=True).orderBy("id").collect()
+    assert [(r.a, r.b) for r in found] == sorted(set(rows), key=lambda r: (r[0], r[1] is None))
+    assert [r.id for r in found] == list(range(len(found)))
