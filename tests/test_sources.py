@@ -2,7 +2,7 @@ import datetime as dt
 import json
 import os
 
-from starloom.sources.files import read_json_lines, read_json_tree, read_run_slice, write_sorted
+from starloom.sources.files import read_json_lines, read_json_tree, read_run_slice, write_parquet, write_sorted
 from starloom.tables import LISTEN_LOG, SONG_CATALOG
 
 
@@ -45,3 +45,13 @@ def test_write_sorted_orders_each_file(spark, scratch_dir):
     assert all(keys == sorted(keys) for keys in files)
     spans = sorted((keys[0], keys[-1]) for keys in files if keys)
     assert all(before[1] <= after[0] for before, after in zip(spans, spans[1:]))
+
+
+def test_many_folders_get_one_file_each(spark, scratch_dir):
+    path = f"{scratch_dir}/by_key"
+    rows = spark.range(40).selectExpr("id % 10 as key", "id")
+    write_parquet(rows, path, ["key"], layout="hash")
+    folders = [d for d in os.listdir(path) if d.startswith("key=")]
+    assert len(folders) == 10
+    assert all(len(os.listdir(f"{path}/{d}")) == 1 for d in folders)
+    assert sorted(map(tuple, spark.read.parquet(path).select("key", "id").collect())) == sorted((n % 10, n) for n in range(40))
