@@ -215,6 +215,13 @@ def times_scheduled(fact: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- songplays
 
+def song_ids_oltp(catalog: DataFrame) -> DataFrame:
+    """The smallest song id, with its artist id, per title, artist name and duration."""
+    return (songs_oltp(catalog).join(artists_oltp(catalog), on="artist_id")
+            .groupBy(F.col("title").alias("_t"), F.col("name").alias("_a"), F.col("duration").alias("_d"))
+            .agg(F.min(F.struct("song_id", "artist_id")).alias("_m")))
+
+
 def songplays_oltp(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """Every play once, with catalog ids found by title, artist and exact length.
 
@@ -223,9 +230,11 @@ def songplays_oltp(log: DataFrame, catalog: DataFrame) -> DataFrame:
     join keeps exactly one row per play.  Ids number the plays from 1 in
     (start_time, session, item, other columns) order.
     """
-    lookup = (songs_oltp(catalog).join(artists_oltp(catalog), on="artist_id")
-              .groupBy(F.col("title").alias("_t"), F.col("name").alias("_a"), F.col("duration").alias("_d"))
-              .agg(F.min(F.struct("song_id", "artist_id")).alias("_m")))
+    return match_plays_oltp(log, song_ids_oltp(catalog))
+
+
+def match_plays_oltp(log: DataFrame, lookup: DataFrame) -> DataFrame:
+    """``songplays_oltp`` with the result of ``song_ids_oltp``, which several loads can share."""
     p = plays(log).select(
         "ts", "itemInSession", "level", "location", "userAgent", "sessionId", "userId",
         strip_apostrophes("song").alias("_t"), strip_apostrophes("artist").alias("_a"),

@@ -16,7 +16,7 @@ from starloom.operators.loads import read_or_empty
 from starloom.operators.quality import check_no_nulls, enforce
 from starloom.plans import play_star as ps
 from starloom.plans.jobs import LAKE_RUN_DATE, run_lake
-from starloom.session import ensure_utc
+from starloom.session import ensure_utc, work_dir
 from starloom.sources.files import read_json_tree, write_snapshot
 from starloom.sources.log_lines import file_day, parse_log_lines
 from starloom.tables import LISTEN_LOG, SONG_CATALOG
@@ -92,13 +92,21 @@ def _insert_members(spark: SparkSession, catalog: DataFrame, out: str) -> DataFr
     return read_or_empty(spark, f"{out.rstrip('/')}/songs", ps.songs_oltp(catalog).schema)
 
 
-def _append_day(spark: SparkSession, log_folder: str, catalog: DataFrame, songs: DataFrame, out: str, day: dt.date) -> None:
+def _stored_song_ids(spark: SparkSession, catalog: DataFrame) -> DataFrame:
+    """Song ids by title, artist and length, built from the catalog once for all days."""
+    path = work_dir(spark, "song_ids")
+    song_ids = ps.song_ids_oltp(catalog)
+    song_ids.write.parquet(path)
+    return spark.read.schema(song_ids.schema).parquet(path)
+
+
+def _append_day(spark: SparkSession, log_folder: str, song_ids: DataFrame, songs: DataFrame, out: str, day: dt.date) -> None:
     """Append one day's plays with their new users and times."""
     star = _Star(spark, out)
     before = star.ledger().agg(F.coalesce(F.sum("plays"), F.lit(0))).first()[0]
     log = star.write("staging_plays", ps.plays(read_log_files(spark, log_folder, day)), day)
 
-    fact = ps.songplays_oltp(log, catalog).withColumn("songplay_id", F.col("songplay_id") + F.lit(before).cast("bigint"))
+    fact = ps.match_plays_oltp(log, song_ids).withColumn("songplay_id", F.col("songplay_id") + F.lit(before).cast("bigint"))
     fact = star.write("songplays", fact, day)
     known = current_users(spark, out).select("user_id", *(F.col(c).alias(f"_{c}") for c in ("first_name", "last_name", "gender", "level")),
                                              F.lit(True).alias("_known"))
@@ -129,7 +137,7 @@ def append_days(spark: SparkSession, log_folder: str, catalog: DataFrame, out: s
     named = files.select(file_day(F.substring_index("path", "/", -1)).alias("run_date")).where("run_date is not null").distinct()
     days = sorted(r.run_date for r in named.join(_Star(spark, out).ledger(), "run_date", "left_anti").collect())
     if days:
-        songs = _insert_members(spark, catalog, out)
+        songs, song_ids = _insert_members(spark, catalog, out), _stored_song_ids(spark, catalog)
     for day in days:
-        _append_day(spark, log_folder, catalog, songs, out, day)
+        _append_day(spark, log_folder, song_ids, songs, out, day)
     return _Star(spark, out).ledger()

@@ -61,3 +61,17 @@ def test_each_day_is_appended_once(spark, scratch_dir):
     events = raw_loads.read_log_files(spark, logs)
     assert sorted(map(tuple, raw_loads.current_users(spark, out).collect())) == sorted(map(tuple, users_oltp(events).collect()))
     assert spark.read.parquet(f"{out}/time").count() == times_oltp(events).count()
+
+
+def test_catalog_is_prepared_once_for_all_days(spark, scratch_dir, monkeypatch):
+    catalog = spark.createDataFrame([tuple(song.get(c) for c in SONG_CATALOG.fieldNames()) for song in SONGS], SONG_CATALOG)
+    calls, build = [], raw_loads.ps.artists_oltp
+    monkeypatch.setattr(raw_loads.ps, "artists_oltp", lambda catalog: calls.append(1) or build(catalog))
+    counts = []
+    for days in (1, 3):
+        for day in range(1, days + 1):
+            write(f"{scratch_dir}/{days}/logs/2018-11-0{day}-events.json", LINES[day])
+        calls.clear()
+        assert raw_loads.append_days(spark, f"{scratch_dir}/{days}/logs", catalog, f"{scratch_dir}/{days}/star").count() == days
+        counts.append(len(calls))
+    assert counts[0] == counts[1]
