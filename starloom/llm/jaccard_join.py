@@ -2,7 +2,8 @@
 
 All n-grams stand in one global order, rare ones first, that is cut into
 fragments.  Similar documents share one of their first few n-grams, which proposes
-pairs; a pair's overlap is then counted in each fragment separately and summed, so
+pairs.  A short sketch of both sets rules out most pairs that merely quote the same
+passage.  The overlap of the others is counted in each fragment separately and summed, so
 even very long documents meet in small pieces.
 
 Texts with equal n-gram sets are one node from the start.  Every node is first
@@ -18,7 +19,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.columns import set_aside
@@ -31,6 +32,8 @@ SIZE, PERCENT = 5, 80
 #: Counters for n-gram frequencies, and how many of them travel in one row.
 COUNTER_BITS, CHUNK_BITS = 21, 15
 FRAGMENTS = 4
+#: Cells of a set's sketch, one bit each.
+SKETCH_BITS = 512
 
 
 def _shingles(block: TextBlock, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -99,6 +102,12 @@ def _key(places: np.ndarray) -> bytes | None:
     return b"".join(int(mix(places + np.uint64(salt)).sum(dtype=np.uint64)).to_bytes(8, "big") for salt in (1, 2))
 
 
+def _sketch(places: np.ndarray) -> np.ndarray:
+    """For each cell, whether an odd number of the set's n-grams fall into it."""
+    cells = np.bincount((places % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS)
+    return np.packbits((cells & 1).astype(bool)).view(np.int64)
+
+
 def _needed(n: np.ndarray | int, percent: int):
     """The least overlap that a set of ``n`` needs with any similar set."""
     return -(-percent * n // 100)
@@ -112,7 +121,8 @@ def _describe(order, percent: int):
             yield pa.RecordBatch.from_arrays([
                 block.rows.column("doc_id"), pa.array([_key(s) for s in sets], pa.binary()),
                 pa.array([len(s) for s in sets], pa.int64()), pa.array([s.view(np.int64) for s in first], _PLACES),
-            ], names=["doc_id", "set_key", "n_shingles", "first_places"])
+                pa.array([_sketch(s) for s in sets], _PLACES),
+            ], names=["doc_id", "set_key", "n_shingles", "first_places", "sketch"])
 
     return describe
 
@@ -151,6 +161,16 @@ def _may_match(count: Column, percent: int) -> Column:
     return (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")) & (count > overlap - needed)
 
 
+def _sketches_allow(percent: int) -> Column:
+    """Whether sets a and b can be similar by their sketches.
+
+    A cell that differs holds at least one n-gram that only one of the sets has, and similar sets have few of those.
+    """
+    differing = F.zip_with("sketch_a", "sketch_b", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+    apart = F.aggregate(differing, F.lit(0), lambda total, n: total + n)
+    return (100 + percent) * apart <= (100 - percent) * (F.col("n_a") + F.col("n_b"))
+
+
 def _open_pairs(rows: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of different components, a not larger than b, that can still be similar.
 
@@ -178,19 +198,24 @@ def _open_pairs(rows: DataFrame, percent: int) -> DataFrame:
             .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct())
 
 
-def _linked(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, order, percent: int) -> DataFrame:
+def _linked(pairs: DataFrame, described: DataFrame, docs: DataFrame, order, percent: int) -> DataFrame:
     """The pairs (a, b) that are similar enough, by overlaps counted per fragment.
 
-    A table of counters tells each task which documents to cut.  Their fragments are shuffled once and
-    joined to both sides of the pairs by the same key.
+    Only documents of pairs that their sketches allow are cut; a table of counters tells each task which.
+    Their fragments are shuffled once and joined to both sides of the pairs by the same key.
     """
+    pairs = stored(pairs, "proposed-pairs")
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct()
+    ends = stored(described.select("row", "doc_id", "set_key", "n_shingles", "sketch").join(ends, "row"), "proposed-sets")
+    for side in "ab":
+        pairs = pairs.join(ends.toDF(side, f"doc_{side}", f"key_{side}", f"n_{side}", f"sketch_{side}"), side)
+    pairs = stored(pairs.where(_sketches_allow(percent)).drop("sketch_a", "sketch_b"), "shingle-pairs")
     cell = F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - COUNTER_BITS).alias("cell")
-    wanted = nodes.select("doc_id", "node").join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node")
-    cells = count_cells(wanted.select(cell), lambda batches: (b.column("cell").to_numpy() for b in batches))
+    wanted = pairs.select(F.explode(F.array("doc_a", "doc_b")).alias("doc_id")).select(cell)
+    cells = count_cells(wanted, lambda batches: (b.column("cell").to_numpy() for b in batches))
     parts = docs.select(cell, "text").mapInArrow(_cut(order, docs.sparkSession.sparkContext.broadcast(cells > 0)),
                                                  "set_key binary, fragment int, places array<bigint>")
-    for side in "ab":
-        pairs = pairs.join(nodes.select(F.col("node").alias(side), F.col("set_key").alias(f"key_{side}"), F.col("n").alias(f"n_{side}")), side)
+    pairs = pairs.drop("doc_a", "doc_b")
     pairs = pairs.select("*", F.explode(F.sequence(F.lit(0), F.lit(FRAGMENTS - 1))).alias("k"))
     one, two = parts.alias("one"), parts.alias("two")
     overlaps = (pairs.join(one, (F.col("key_a") == F.col("one.set_key")) & (F.col("k") == F.col("one.fragment")))
@@ -220,7 +245,7 @@ def near_duplicate_classes(docs: DataFrame, size: int = SIZE, percent: int = PER
     id_type = docs.schema["doc_id"].dataType.simpleString()
     described = stored(docs.select("doc_id", "text").mapInArrow(
         _describe(global_order, percent),
-        f"doc_id {id_type}, set_key binary, n_shingles bigint, first_places array<bigint>",
+        f"doc_id {id_type}, set_key binary, n_shingles bigint, first_places array<bigint>, sketch array<bigint>",
     ).withColumn("row", F.monotonically_increasing_id()), "shingle-sets")
     # A set is known by the number of one of its rows: numbers are short, and stay the same once they are written.
     nodes = stored(described.where("set_key is not null").groupBy("set_key").agg(
@@ -228,8 +253,8 @@ def near_duplicate_classes(docs: DataFrame, size: int = SIZE, percent: int = PER
 
     postings = described.join(nodes.select(F.col("node").alias("row")), "row", "left_semi").select(
         F.col("row").alias("node"), F.col("n_shingles").alias("n"), F.explode("first_places").alias("place"))
-    meeting = postings.groupBy("place").agg(F.count("*").alias("sets")).where("sets > 1")
-    shared = postings.join(meeting, "place")
+    at_place = Window.partitionBy("place")
+    shared = postings.withColumn("sets", F.count("*").over(at_place)).where("sets > 1")
     # A text that others were copied from has few n-grams of its own; of those, take the whole one.
     # ``left`` counts a set's first n-grams from this one on, those in few sets first.
     shared = stored(shared.selectExpr("node", "n", "place", f"""struct(
@@ -237,20 +262,22 @@ def near_duplicate_classes(docs: DataFrame, size: int = SIZE, percent: int = PER
         "row_number() over (partition by node order by sets desc, place) as left"), "shared-shingles")
 
     links, rows = None, shared.withColumn("component", F.col("node"))
-    for order in ("own", F.xxhash64("node")):
-        hub = rows.groupBy("place").agg(F.min(F.struct(order, "node", "n", "component")).alias("hub"))
-        pairs = (rows.join(hub, "place").where(F.col("component") != F.col("hub.component"))
+    for order in (F.col("own"), F.xxhash64("node")):
+        hub = F.min(F.struct("rank", "node", "n", "component")).over(at_place)
+        pairs = (rows.select("place", "node", "n", "component", order.alias("rank"))
+                 .withColumn("hub", hub).where(F.col("component") != F.col("hub.component"))
                  .groupBy("node", F.col("hub.node").alias("hub"), F.col("n").alias("n_a"), F.col("hub.n").alias("n_b"))
                  .count().where(_may_match(F.col("count"), percent))
                  .groupBy(F.col("node").alias("a")).agg(F.max_by("hub", F.struct("count", "hub")).alias("b")))
-        found = stored(_linked(stored(pairs, "shingle-pairs"), nodes, docs, global_order, percent), "shingle-links")
+        found = stored(_linked(pairs, described, docs, global_order, percent), "shingle-links")
         links = found if links is None else links.unionByName(found)
         rows = shared.join(connected_components(links), "node", "left").withColumn(
             "component", F.coalesce("component", "node"))
 
-    split = rows.groupBy("place").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    rest = _open_pairs(stored(rows.join(split.select("place"), "place", "left_semi"), "open-shingles"), percent)
-    links = links.unionByName(_linked(stored(rest, "shingle-pairs"), nodes, docs, global_order, percent))
+    rest = (rows.select("place", "node", "n", "left", "component")
+            .withColumn("low", F.min("component").over(at_place)).withColumn("high", F.max("component").over(at_place))
+            .where("low < high").drop("low", "high"))
+    links = links.unionByName(_linked(_open_pairs(stored(rest, "open-shingles"), percent), described, docs, global_order, percent))
 
     classes = nodes.select("set_key", "node", "doc_id").join(connected_components(links), "node", "left")
     classes = classes.withColumn("component", F.coalesce("component", "node"))

@@ -57,6 +57,24 @@ def test_jaccard_classes_match_all_pairs(spark, size, percent):
     assert {(r.doc_id, r.n_shingles, r.component_id) for r in rows} == {(k, len(sets[k]), want[k]) for k in want}
 
 
+def test_texts_that_share_passages_but_are_not_similar_are_not_cut(spark, monkeypatch):
+    compared = []
+
+    def stored(df, purpose, write=jaccard_join.stored):
+        table = write(df, purpose)
+        if purpose == "shingle-pairs":
+            compared.append(table.count())
+        return table
+
+    monkeypatch.setattr(jaccard_join, "stored", stored)
+    passages = [" ".join(f"p{k}w{w}" for w in range(100)) for k in range(12)]
+    texts = [" ".join(passages[(k + part) % 12] for part in range(3)) for k in range(12)]
+    docs = spark.createDataFrame(list(enumerate([*texts, texts[4] + " end"])), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in jaccard_join.near_duplicate_classes(docs, 3, 90).collect()}
+    assert found == {**{k: k for k in range(12)}, 12: 4}
+    assert sum(compared) == 1
+
+
 def test_one_document_of_each_class_stays(spark):
     text = " ".join(f"w{k}" for k in range(50))
     docs = spark.createDataFrame([(5, text, 1), (2, text + " end", 2), (9, "other", 3), (None, None, 4)], "doc_id long, text string, node int")
