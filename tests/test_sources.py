@@ -55,3 +55,23 @@ def test_many_folders_get_one_file_each(spark, scratch_dir):
     assert len(folders) == 10
     assert all(len(os.listdir(f"{path}/{d}")) == 1 for d in folders)
     assert sorted(map(tuple, spark.read.parquet(path).select("key", "id").collect())) == sorted((n % 10, n) for n in range(40))
+
+
+def test_folders_keep_every_value(spark, scratch_dir):
+    # Made-up keys with characters that folder names and URIs escape.
+    keys = ["a b+c", "100%", "%41", "x/y=z", "Zoë: \"q\"?", "[1]{2}^", "back\\slash", "line\nbreak", "'#*", None, ""]
+    rows = spark.createDataFrame([(year, key, n) for year in (None, 1999) for n, key in enumerate(keys * 2)], "year int, key string, n int")
+    path = f"{scratch_dir}/a folder+100%"
+    for _ in range(2):
+        write_parquet(rows, path, ["year", "key"], layout="hash")
+    expected = sorted(((r.year, r.key or None, r.n) for r in rows.collect()), key=str)
+    assert sorted(map(tuple, spark.read.schema(rows.schema).parquet(path).select("year", "key", "n").collect()), key=str) == expected
+    assert os.path.exists(f"{path}/_SUCCESS")
+
+
+def test_many_folders_are_not_written_by_hadoop(spark, scratch_dir):
+    path = f"{scratch_dir}/songs"
+    rows = spark.range(40).selectExpr("id % 10 as key", "id")
+    write_parquet(rows, path, ["key"], layout="hash")
+    assert not [f for _, _, files in os.walk(f"{path}/key=1") for f in files if f.endswith(".crc")]
+    assert {os.path.basename(f).count("-") for _, _, files in os.walk(f"{path}/key=1") for f in files} == {1}
