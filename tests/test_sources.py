@@ -2,7 +2,7 @@ import datetime as dt
 import json
 import os
 
-from starloom.sources.files import read_json_lines, read_json_tree, read_run_slice, write_parquet, write_sorted
+from starloom.sources.files import read_folders, read_json_lines, read_json_tree, read_run_slice, write_parquet, write_sorted
 from starloom.tables import LISTEN_LOG, SONG_CATALOG
 
 
@@ -65,6 +65,7 @@ def test_folders_keep_every_value(spark, scratch_dir):
     for _ in range(2):
         write_parquet(rows, path, ["year", "key"], layout="hash")
     expected = sorted(((r.year, r.key or None, r.n) for r in rows.collect()), key=str)
+    assert sorted(map(tuple, read_folders(spark, path, rows.schema, ["year", "key"]).collect()), key=str) == expected
     assert sorted(map(tuple, spark.read.schema(rows.schema).parquet(path).select("year", "key", "n").collect()), key=str) == expected
     assert os.path.exists(f"{path}/_SUCCESS")
 
@@ -75,3 +76,5 @@ def test_many_folders_are_not_written_by_hadoop(spark, scratch_dir):
     write_parquet(rows, path, ["key"], layout="hash")
     assert not [f for _, _, files in os.walk(f"{path}/key=1") for f in files if f.endswith(".crc")]
     assert {os.path.basename(f).count("-") for _, _, files in os.walk(f"{path}/key=1") for f in files} == {1}
+    found = read_folders(spark, path, rows.schema, ["key"])
+    assert "PartitionFilters: []" in found._jdf.queryExecution().toString() and found.where("key = id % 10").count() == 40
