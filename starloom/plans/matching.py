song_recommendations: send known songs with their lists instead of every candidate

Symptom: scoring shuffled one row per user and candidate, and the users' known songs once more to leave them out.
Evidence: on ten times sf0.1 these rows made 172 of 542 MB shuffled, and each user's best candidates another 17 MB.
Fix: each known song goes to its user's task with its list as one array, which also tells what the user knows. Users above one task's share are spread over many tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1949 -> 1597 s, shuffle 7.05 -> 5.02 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 1.09 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 1083 -> 982 MB; at 6 GB of input CPU 9989 -> 7580 s, shuffle 47.01 -> 32.48 GB, spill 0.00 -> 0.00 GB, read 6.19 -> 6.76 GB, longest task 48 -> 43 s, peak JVM execution memory of a task 2601 -> 2274 MB.

@@ -13,7 +13,7 @@ from starloom.tables import read_table
 #: Songs of one session that one row pairs with the whole session; longer sessions are split.
 SESSION_BLOCK = 256
 
-#: Pairs of songs that one task counts, so that they fit its memory.
+#: Pairs of songs, or of a user and a candidate, that one task counts, so that they fit its memory.
 PAIRS_PER_TASK = 2_000_000
 
 
@@ -121,6 +121,16 @@ def _songs_by_session(log: DataFrame) -> tuple[DataFrame, DataFrame]:
     return songs, _stored(numbered.repartition(*session).groupBy(*session).agg(F.collect_set("number").alias("songs")), "sessions")
 
 
+def _tasks(rows: DataFrame, pairs: Column) -> tuple[int, int]:
+    """How many tasks count the ``pairs`` of all rows, and how many pairs are one task's share.
+
+    These are the session's usual tasks, or more if each would get too many pairs.
+    """
+    total = rows.agg(F.coalesce(F.sum(pairs), F.lit(0))).first()[0]
+    tasks = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-total // PAIRS_PER_TASK))
+    return tasks, total // tasks
+
+
 def _neighbours(sessions: DataFrame, top: int) -> DataFrame:
     """For each song number the ``top`` others that most sessions hold: number, rank, other and sessions.
 
@@ -128,11 +138,9 @@ def _neighbours(sessions: DataFrame, top: int) -> DataFrame:
     which takes far less room than a row per pair.  Long sessions are cut into blocks first, so that
     many tasks build these arrays.
     """
-    spark = sessions.sparkSession
     sessions = sessions.where("sessionId is not null and size(songs) > 1")
     size = F.size("songs").cast("bigint")
-    pairs = sessions.agg(F.coalesce(F.sum(size * size), F.lit(0))).first()[0]
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-pairs // PAIRS_PER_TASK))
+    tasks, _ = _tasks(sessions, size * size)
     blocks = F.transform(F.sequence(F.lit(1), F.size("songs"), F.lit(SESSION_BLOCK)), lambda at: F.slice("songs", at, SESSION_BLOCK))
     spread = sessions.select("songs", F.explode(blocks).alias("block")).repartition(tasks)
     beside = spread.select(F.explode("block").alias("number"), "songs").repartition(tasks, "number")
@@ -166,15 +174,27 @@ def recommend_songs(log: DataFrame, top: int = 10) -> DataFrame:
     Each song brings up the ten others that ``played_together`` lists for it; a candidate's score is
     the number of the user's songs that bring it up.  Returns user_id, rank, song, artist and score.
 
-    Known songs join the candidates as marked rows, so that one aggregation both scores the candidates
-    and leaves out what the user has heard.
+    Each known song is sent to the user's scoring task with its list as one array, which takes far less
+    room than a row per candidate.  Only users with more candidates than one task's share have them sent
+    singly, to many tasks.
     """
     songs, sessions = _songs_by_session(log)
+    candidates = F.size("songs").cast("bigint") * 10
+    tasks, share = _tasks(sessions, candidates)
+    # Each has more than one task's share, so there are fewer of them than tasks.
+    busy = sessions.groupBy(F.col("userId").alias("user_id")).agg(F.sum(candidates).alias("candidates")).where(
+        F.col("candidates") > share).select("user_id", F.lit(True).alias("busy"))
     heard = sessions.select(F.col("userId").alias("user_id"), F.explode("songs").alias("number")).distinct()
     lists = _neighbours(sessions, 10).groupBy("number").agg(F.collect_list("other").alias("others"))
-    offered = heard.join(lists, "number").select("user_id", F.explode("others").alias("number"), F.lit(False).alias("known"))
-    scored = offered.unionByName(heard.withColumn("known", F.lit(True))).groupBy("user_id", "number").agg(
-        F.count("*").alias("score"), F.bool_or("known").alias("known")).where("not known")
+    # The known song is marked by a minus.  Every listed song has a list too, so none that is known is missed.
+    offered = heard.join(lists, "number").join(F.broadcast(busy), "user_id", "left").select(
+        "user_id", "busy", F.concat(F.array(-F.col("number")), "others").alias("songs"))
+    single = F.transform("songs", lambda song: F.array(song))
+    sent = offered.select("user_id", "busy", F.explode(F.when(F.col("busy"), single).otherwise(F.array("songs"))).alias("songs"))
+    sent = sent.select("user_id", F.when(F.col("busy"), F.abs(F.col("songs")[0])).alias("part"), "songs").repartition(
+        tasks, "user_id", "part")
+    scored = sent.select("user_id", "part", F.explode("songs").alias("song")).groupBy("user_id", "part", F.abs("song").alias("number")).agg(
+        F.count("*").alias("score"), F.min("song").alias("least")).where("least > 0")
     rank = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("score"), "number"))
     return scored.withColumn("rank", rank).where(F.col("rank") <= top).join(songs, "number").select(
         "user_id", "rank", "song", "artist", "score")

@@ -37,6 +37,23 @@ def test_pairs_of_songs_are_counted_without_being_shuffled(spark, query):
     assert moved and not [keys for keys in moved if "other#" in keys and ("number#" in keys or "song#" in keys)]
 
 
+def test_candidates_are_sent_as_lists_also_when_a_user_has_many(spark, monkeypatch):
+    # Made-up plays that come twice: users of 15 songs and one of 30; then plays without a session, user or song.
+    rows = [("NextSong", f"s{k + 5 * user}", "a", k % 3, str(user)) for user in range(6) for k in range(15 if user else 30)] * 2
+    rows += [("NextSong", "s3", "a", None, "5"), ("NextSong", "s4", "a", 2, ""), ("NextSong", None, "a", 2, "5"), ("NextSong", "s1", "a", 7, None)]
+    log = spark.createDataFrame(rows, "page string, song string, artist string, sessionId long, userId string")
+    found = matching.recommend_songs(log)
+    moved = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", found._jdf.queryExecution().executedPlan().toString())
+    # Known songs are moved like this once, to be made distinct; candidates never.
+    assert len([keys for keys in moved if "user_id#" in keys and "number#" in keys]) == 1
+    expected = sorted(found.collect())
+    heard = {(r[4], r[1]) for r in rows if r[1] and r[4]}
+    assert expected and not [r for r in expected if (r.user_id, r.song) in heard]
+    for share in (0, 200, 10_000):
+        monkeypatch.setattr(matching, "_tasks", lambda rows, pairs, share=share: (3, share))
+        assert sorted(matching.recommend_songs(log).collect()) == expected
+
+
 def test_facts_agree_with_their_log(spark):
     rows = matching.source_reconciliation_query(spark, data_root("sf0.001")).collect()
     days = {r.day for r in rows}
