@@ -72,16 +72,24 @@ def reconcile_facts(log: DataFrame, catalog: DataFrame, facts: dict[str, DataFra
     Returns star, day, plays, lost and fact_rows.  ``lost`` counts plays that the style's rules leave
     out; a repeated play that is merged with its copy is not lost.  More or fewer fact_rows than
     these rules explain mean that a load multiplied or lost plays.
+
+    Plays look for title and artist first.  Those found need no search for the title alone, so only
+    the others are moved again, counted per day and title.
     """
     titles = catalog.where("title is not null").select(F.col("title").alias("song"), F.lit(True).alias("_title")).distinct()
     pairs = catalog.where("title is not null and song_id is not null and artist_id is not null").select(
         F.col("title").alias("song"), F.col("artist_name").alias("artist"), F.lit(True).alias("_pair")).distinct()
     day = F.to_date(F.timestamp_millis("ts"))
-    traced = (ps.plays(log).where("ts is not null").select(day.alias("day"), "song", "artist", "sessionId", "userId")
-              .join(titles, "song", "left").join(pairs, ["song", "artist"], "left"))
-    kept = {"oltp": F.lit(True), "scheduled": F.lit(True), "lake": F.col("_title").isNotNull(),
-            "warehouse": F.col("_pair").isNotNull() & F.col("sessionId").isNotNull() & F.col("userId").isNotNull() & (F.col("userId") != "")}
-    daily = traced.groupBy("day").agg(F.count("*").alias("plays"), *(F.count_if(~kept[star]).alias(star) for star in facts))
+    complete = F.col("sessionId").isNotNull() & F.col("userId").isNotNull() & (F.col("userId") != "")
+    paired = F.col("_pair").isNotNull()
+    traced = (ps.plays(log).where("ts is not null").select(day.alias("day"), "song", "artist", complete.alias("complete"))
+              .join(pairs, ["song", "artist"], "left")
+              .groupBy("day", "complete", paired.alias("paired"), F.when(~paired, F.col("song")).alias("song")).agg(F.count("*").alias("plays"))
+              .join(titles, "song", "left"))
+    kept = {"oltp": F.lit(True), "scheduled": F.lit(True), "lake": F.col("paired") | F.col("_title").isNotNull(),
+            "warehouse": F.col("paired") & F.col("complete")}
+    daily = traced.groupBy("day").agg(F.sum("plays").alias("plays"), *(
+        F.sum(F.when(kept[star], 0).otherwise(F.col("plays"))).alias(star) for star in facts))
     daily = daily.select("day", "plays", F.inline(F.array(*(
         F.struct(F.lit(star).alias("star"), F.col(star).alias("lost")) for star in facts))))
     rows = None

@@ -67,3 +67,21 @@ def test_facts_agree_with_their_log(spark):
             assert 0 <= r.lost <= r.plays and r.fact_rows >= r.plays - r.lost
         else:
             assert 0 <= r.lost <= r.plays and (r.fact_rows > 0) == (r.lost < r.plays)
+
+
+def test_lost_plays_are_traced_through_odd_texts_and_ids(spark):
+    # Made-up plays of one day: (song, artist, session, user), how often, and which loads lose them.
+    plays = [(("A", "x", 1, "7"), 3, ""), (("A", "y", 1, "7"), 2, "warehouse"), (("A", None, 1, "7"), 1, "warehouse"),
+             ((None, "x", 1, "7"), 2, "warehouse lake"), (("B", "x", 1, "7"), 4, "warehouse lake"), (("C", "x", 1, "7"), 5, "warehouse"),
+             (("A", "x", None, "7"), 1, "warehouse"), (("A", "x", 1, ""), 2, "warehouse"), (("A", "x", 1, None), 1, "warehouse")]
+    rows = [("NextSong", 1_541_030_580_254, *play) for play, times, _ in plays for _ in range(times)]
+    rows += [("Home", 1_541_030_580_254, "A", "x", 1, "7"), ("NextSong", None, "A", "x", 1, "7")]
+    log = spark.createDataFrame(rows, "page string, ts long, song string, artist string, sessionId long, userId string")
+    catalog = spark.createDataFrame([("A", "x", "s1", "a1"), ("A", "x", "s2", "a1"), ("C", "x", None, "a1"), (None, "x", "s3", "a1")],
+                                    "title string, artist_name string, song_id string, artist_id string")
+    stars = ["oltp", "warehouse", "lake", "scheduled"]
+    fact = spark.createDataFrame([(1,)], "n int").selectExpr("timestamp '2018-11-01 01:00:00' as start_time")
+    found = {r.star: r for r in matching.reconcile_facts(log, catalog, dict.fromkeys(stars, fact)).collect()}
+    total = sum(times for _, times, _ in plays)
+    assert {star: (r.plays, r.lost, r.fact_rows) for star, r in found.items()} == {
+        star: (total, sum(times for _, times, lost in plays if star in lost.split()), 1) for star in stars}

@@ -193,3 +193,18 @@ def test_equal_rows_are_numbered_once(spark):
     found = assign_identity(df, ["a", "b"], "id", start=0, distinct=True).orderBy("id").collect()
     assert [(r.a, r.b) for r in found] == sorted(set(rows), key=lambda r: (r[0], r[1] is None))
     assert [r.id for r in found] == list(range(len(found)))
+
+
+def test_rows_stored_before_they_are_numbered_are_computed_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(value):
+        computed.add(1)
+        return value % 10 if value % 7 else None
+
+    df = spark.range(500).repartition(4).select(counted("id").alias("a"), (F.col("id") % 3).alias("b"))
+    found = assign_identity(df, ["a", "b"], "id", start=1, store_first=True).orderBy("id").collect()
+    assert computed.value == 500
+    expected = sorted(((k % 10 if k % 7 else None, k % 3) for k in range(500)), key=lambda r: (r[0] is None, r))
+    assert [(r.a, r.b) for r in found] == expected and [r.id for r in found] == list(range(1, 501))
