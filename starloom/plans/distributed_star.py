@@ -37,15 +37,17 @@ def store_star(spark: SparkSession, catalog: DataFrame, log: DataFrame, database
 def plays_with_dimensions(spark: SparkSession, database: str, layouts: dict[str, Distribution]) -> DataFrame:
     """Every stored play with its user, song, artist and time; a member that is missing gives NULLs.
 
-    Songs come first, while the fact still lies in the order of its own buckets.
+    Songs come first, while the fact still lies in the order of its own buckets, and artists next,
+    while the plays of one song still lie together.  Users come last, so that no other join moves
+    their names.
     """
     stored = {name: read_distributed(spark, f"`{database}`.`{name}`", layout)
               for name, layout in layouts.items() if name != "songplays"}
     return (spark.table(f"`{database}`.`songplays`")
             .join(stored["songs"].select("song_id", "title", "year", "duration"), "song_id", "left")
-            .join(stored["users"].select("user_id", "first_name", "last_name", "gender"), "user_id", "left")
             .join(stored["artists"].select("artist_id", F.col("name").alias("artist_name")), "artist_id", "left")
             .join(stored["time"].select("start_time", "hour", "weekday"), "start_time", "left")
+            .join(stored["users"].select("user_id", "first_name", "last_name", "gender"), "user_id", "left")
             .select("songplay_id", "start_time", "user_id", "first_name", "last_name", "gender", "level", "song_id", "title",
                     "year", "duration", "artist_id", "artist_name", "session_id", "hour", "weekday"))
 

@@ -1,5 +1,6 @@
 """Tables stored by distribution: joins without a shuffle, and rows that no layout changes."""
 
+import re
 import uuid
 
 import pytest
@@ -67,6 +68,17 @@ def test_no_layout_changes_the_plays(spark):
     assert normalized(spark_rows(other)) == rows
 
 
+def test_plays_are_moved_without_the_names_of_their_users(spark):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(star.distributed_star_query(spark, data_root("sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    # The topmost join runs last.
+    assert re.findall(r"SortMergeJoin \[(\w+)#", plan) == ["user_id", "start_time", "artist_id", "song_id"]
+
+
 def test_a_distribution_needs_a_matching_key():
     for wrong in ({"spread": "key"}, {"spread": "even", "key": "k"}, {"spread": "odd"}):
         with pytest.raises(ValueError):
